@@ -21,8 +21,13 @@ from latewing.operators import sketches as SK
 from latewing.operators import split as SP
 from latewing.operators import validation as V
 from latewing.operators.scoring import load_term_model, score
+from latewing.operators import training as TR
+from latewing.plans import jobs as JB
 from latewing.plans.scoring import run_scoring
+from latewing.session import work_dir
 from latewing.schema import CATEGORICAL, CODE_FIELDS, INT_FIELDS, TARGET, TIME_FIELDS
+from latewing.sources import csv_files as CF
+from latewing.sources import csv_lines as CL
 from latewing.sources import model_store as MS
 from latewing.sources import tables as TB
 
@@ -323,3 +328,102 @@ def monitor_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Structured monitoring events of a scoring run."""
     return _scoring(spark, base_dir).events()
+
+
+# ---------------------------------------------------------------- CSV exports
+
+
+def required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each export file's header names each required raw column."""
+    return CL.required_presence(TB.csv_lines(spark, base_dir))
+
+
+def non_empty_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line and data-row counts of each export file; a non-empty file passes."""
+    lines = TB.csv_lines(spark, base_dir)
+    CL.check_non_empty(lines)
+    return CL.line_counts(lines)
+
+
+def csv_scan_projected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 12 required columns of every data line of complete export files."""
+    return CL.parse_exports(TB.csv_lines(spark, base_dir))
+
+
+def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the exports into a raw table twice; the second run finds nothing new."""
+    work = work_dir(spark, "csv_ingest")
+    lines = TB.csv_lines(spark, base_dir)
+    raw, ledger = f"{work}/raw", f"{work}/ledger"
+    JB.csv_ingest(lines, raw, ledger)
+    return JB.csv_ingest(lines, raw, ledger)
+
+
+def csv_scan_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled rows written as headered CSV and read back by name."""
+    path = f"{work_dir(spark, 'csv_scan_labelled')}/labelled"
+    CF.write_labelled_csv(_labelled(spark, base_dir), path)
+    return CF.read_labelled_csv(spark, path)
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def prepare_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled rows with their split; train and test are written as CSV folders."""
+    out = work_dir(spark, "prepare_job")
+    return JB.prepare_job(TB.flight_records(spark, base_dir), out)
+
+
+def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and test sets written by the preparation, read back with the split from the folder."""
+    out = work_dir(spark, "csv_sink")
+    JB.prepare_job(TB.flight_records(spark, base_dir), out)
+    parts = [JB.read_prepared(spark, out, p).withColumn("split", F.lit(p)) for p in ("train", "test")]
+    return parts[0].unionByName(parts[1])
+
+
+def run_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Experiment configurations with normalised class weights, appended to a runs table."""
+    runs = TR.run_records(TB.experiment_configs(spark, base_dir))
+    path = f"{work_dir(spark, 'run_records')}/runs"
+    runs.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per configuration and label: rows and training weight."""
+    counts = TR.label_counts(_labelled(spark, base_dir))
+    return TR.class_weight_table(TB.experiment_configs(spark, base_dir), counts)
+
+
+def logreg_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coefficients of the balanced, C=1 regression fitted on all labelled rows."""
+    model = TR.train_delay_model(_labelled(spark, base_dir), 1.0, 1000, "balanced")
+    return TR.coefficient_rows(model, spark)
+
+
+def train_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepare, fit on train, score test and record the run (C=1, balanced)."""
+    out = work_dir(spark, "train_job")
+    JB.prepare_job(TB.flight_records(spark, base_dir), out)
+    return JB.train_job(spark, out, out, run_name="train_job")
+
+
+def experiment_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One run per experiment configuration on one split."""
+    out = work_dir(spark, "experiment_sweep")
+    JB.prepare_job(TB.flight_records(spark, base_dir), out)
+    return JB.experiment_sweep(spark, out, TB.experiment_configs(spark, base_dir), out)
+
+
+def evaluate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Served-model metrics on all labelled rows, with the class report written alongside."""
+    out = work_dir(spark, "evaluate_job")
+    return JB.evaluate_job(_labelled(spark, base_dir), _terms(spark, base_dir), out, _searched(base_dir))
+
+
+def full_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gates, preparation, training and evaluation in order."""
+    out = work_dir(spark, "full_run")
+    return JB.full_run(spark, TB.flight_records(spark, base_dir), out)

@@ -48,8 +48,8 @@ class ScoringRun:
         self.checked.unpersist()
 
 
-def scored_columns(detail: DataFrame, model_path: str) -> DataFrame:
-    """The response columns of scored requests."""
+def scored_columns(detail: DataFrame, model_path: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The response columns of scored requests (plus any ``extra`` columns of ``detail``)."""
     return detail.select(
         "request_id",
         (F.col("prediction") == 1).alias("arrival_delayed"),
@@ -60,6 +60,7 @@ def scored_columns(detail: DataFrame, model_path: str) -> DataFrame:
         "anomaly_reasons",
         "drift_detected",
         "distance_drift_score",
+        *extra,
     )
 
 
