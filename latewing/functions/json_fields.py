@@ -2,9 +2,10 @@
 
 The body is parsed once into a VARIANT (``try_parse_json``; malformed text
 gives null). A field's JSON type comes from ``schema_of_variant``; since the
-variant stores ``6.0`` as the exact decimal 6, the literal text from
-``get_json_object`` tells an integer literal from a number with a fraction or
-exponent.
+variant stores ``6.0`` as the exact decimal 6, the literal text of each field
+(one ``from_json`` pass reading every field as a string keeps number
+literals as written) tells an integer literal from a number with a fraction
+or exponent.
 """
 
 from __future__ import annotations
@@ -23,22 +24,36 @@ def parsed_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def is_object(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+def is_object(body: Column, variant: Column) -> Column:
+    """The body parsed and is a JSON object (it starts with a brace after JSON white space)."""
+    return F.coalesce(variant.isNotNull() & body.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+
+
+def variant_type(variant: Column, name: str) -> Column:
+    """Type name of one field's value (null when absent)."""
+    return F.schema_of_variant(field_variant(variant, name))
 
 
 def field_variant(variant: Column, name: str) -> Column:
     return F.try_variant_get(variant, f"$.{name}", "variant")
 
 
-def json_type(body: Column, variant: Column, name: str) -> Column:
-    """One of absent, null, boolean, integer, number, string, array, object."""
-    v = field_variant(variant, name)
-    t = F.schema_of_variant(v)
-    raw = F.get_json_object(body, f"$.{name}")
+def field_texts(body: Column, names: list[str]) -> Column:
+    """A struct with the literal text of each named field, from one parse of the body."""
+    schema = ", ".join(f"`{n}`: STRING" for n in names)
+    return F.from_json(body, f"STRUCT<{schema}>")
+
+
+def json_type(texts: Column, vtype: Column, name: str) -> Column:
+    """One of absent, null, boolean, integer, number, string, array, object.
+
+    ``vtype`` is the field's ``variant_type``, computed once beforehand.
+    """
+    t = vtype
+    raw = texts[name]
     numeric = t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
     return (
-        F.when(v.isNull(), F.lit("absent"))
+        F.when(t.isNull(), F.lit("absent"))
         .when(t == "VOID", F.lit("null"))
         .when(t == "BOOLEAN", F.lit("boolean"))
         .when(t == "STRING", F.lit("string"))

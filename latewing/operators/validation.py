@@ -54,8 +54,12 @@ def _stage(df: DataFrame, make) -> DataFrame:
     return df.select("*", *[col.alias(alias) for alias, col in out.items()])
 
 
+def _variant_types(name: str) -> dict[str, Column]:
+    return {f"_vt_{name}": J.variant_type(F.col("_v"), name)}
+
+
 def _typed(name: str) -> dict[str, Column]:
-    return {f"_t_{name}": J.json_type(F.col("body"), F.col("_v"), name)}
+    return {f"_t_{name}": J.json_type(F.col("_raw"), F.col(f"_vt_{name}"), name)}
 
 
 def _values(name: str) -> dict[str, Column]:
@@ -157,10 +161,12 @@ def check_rows(rows: DataFrame) -> DataFrame:
     upper-case names (null unless the request is valid).
     """
     parsed = rows.select("request_id", "received_at", "body").withColumn("_v", J.parsed_body(F.col("body")))
-    parsed = parsed.withColumn("is_object", J.is_object(F.col("_v")))
-    for make in (_typed, _values, _converted, _flags):
+    parsed = parsed.withColumn("is_object", J.is_object(F.col("body"), F.col("_v"))).withColumn(
+        "_raw", J.field_texts(F.col("body"), REQUEST_FIELDS)
+    )
+    for make in (_variant_types, _typed, _values, _converted, _flags):
         parsed = _stage(parsed, make)
-    staged = [c for c in parsed.columns if c.startswith("_") and c != "_v"]
+    staged = [c for c in parsed.columns if c.startswith("_") and c not in ("_v", "_raw")]
     parsed = _stage(parsed, _field_struct).drop(*staged)
     field_errors = F.array_compact(
         F.array(
@@ -196,7 +202,7 @@ def check_rows(rows: DataFrame) -> DataFrame:
     for name in REQUEST_FIELDS:
         value = F.col(f"_f_{name}.normalized") if name in CODE_FIELDS else F.col(f"_f_{name}.int_value").cast("int")
         features.append(F.when(F.col("valid"), value).alias(REQUEST_TO_FEATURE[name]))
-    return checked.select(*[c for c in checked.columns if c not in ("_v", "body")], *features)
+    return checked.select(*[c for c in checked.columns if c not in ("_v", "_raw", "body")], *features)
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
