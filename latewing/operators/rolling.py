@@ -22,6 +22,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latewing.session import checkpoint_root
+
 # Bucket tables above this many rows are joined with a shuffle instead of a broadcast.
 BROADCAST_ROWS_LIMIT = 2_000_000
 
@@ -43,6 +45,10 @@ def trailing_sum(
     """
     keys = list(keys or [])
     block = max(block, size)
+    # The input is read three times (bounds, bucket counts, rows): materialise it once
+    # in the shared checkpoint folder instead of recomputing its lineage each time.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return (
