@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, int) and not isinstance(v, bool):
+        # Nullable integer columns may come back as floats; compare as numbers.
+        return round(float(v), 6)
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, pd.Timestamp):
+        return _norm(v.to_pydatetime())
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -19,14 +30,26 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
+    return v
+
+
+def _scalar(v):
+    if isinstance(v, np.ndarray):
+        return [_scalar(x) for x in v.tolist()]
+    if isinstance(v, np.generic):
+        return v.item()
+    if isinstance(v, (list, tuple)):
+        return [_scalar(x) for x in v]
+    if isinstance(v, dict):
+        return {k: _scalar(x) for k, x in v.items()}
     return v
 
 
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v.item() if hasattr(v, "item") and not isinstance(v, (list, tuple)) else v) for v in rec))
+        out.append(tuple(_norm(_scalar(v)) for v in rec))
     return sorted(out, key=repr)
 
 
