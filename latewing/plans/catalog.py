@@ -273,21 +273,31 @@ def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unseen_category_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Share of valid requests whose code has no category term in the served model."""
+    """Share of valid requests whose code has no category term in the served model.
+
+    One pass: each code column is looked up in the model's category terms by a
+    broadcast left join, and one aggregate counts the misses of all three.
+    """
     model = _served(spark, base_dir)
-    feats = request_to_features(spark, base_dir)
-    parts = []
+    flagged = request_to_features(spark, base_dir)
     for c in CATEGORICAL:
-        lookup = model.categories[c].select(F.col(f"_k_{c}").alias("_k")).distinct()
-        flagged = feats.join(F.broadcast(lookup), feats[c] == lookup["_k"], "left")
-        parts.append(
-            flagged.agg(
+        lookup = model.categories[c].where(F.col(f"_k_{c}").isNotNull()).select(F.col(f"_k_{c}"), F.lit(True).alias(f"_seen_{c}"))
+        flagged = flagged.join(F.broadcast(lookup), flagged[c] == lookup[f"_k_{c}"], "left").drop(f"_k_{c}")
+    agg = flagged.agg(
+        F.count(F.lit(1)).alias("requests"),
+        *[F.count_if(F.col(f"_seen_{c}").isNull()).alias(f"_miss_{c}") for c in CATEGORICAL],
+    )
+    rows = F.array(
+        *[
+            F.struct(
                 F.lit(c).alias("column_name"),
-                F.count(F.lit(1)).alias("requests"),
-                F.count_if(F.col("_k").isNull()).alias("unseen"),
+                F.col("requests").alias("requests"),
+                F.col(f"_miss_{c}").alias("unseen"),
             )
-        )
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+            for c in CATEGORICAL
+        ]
+    )
+    out = agg.select(F.inline(rows))
     return out.withColumn("share", ME.ratio(F.col("unseen"), F.col("requests")))
 
 
