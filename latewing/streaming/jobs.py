@@ -8,6 +8,7 @@ counters use complete mode and rewrite one small table per micro-batch.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,35 @@ from latewing.schema import ERROR_TYPE, SCORED_SCHEMA
 from latewing.streaming import requests as R
 
 
-def start_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", **options) -> StreamingQuery:
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries with ``partitions`` state-store partitions.
+
+    A query fixes its number of state partitions at its first start (it is
+    kept in the checkpoint), from the session's shuffle-partition setting;
+    this sets that value only while queries are being started.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def start_append(
+    df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", partitions: int | None = None, **options
+) -> StreamingQuery:
     """Append a stream to a file sink."""
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     for k, v in options.items():
         writer = writer.option(k, v)
-    return writer.start(path)
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start(path)
 
 
 @dataclass
@@ -51,6 +75,7 @@ def start_scoring(
     keys: list[str] | None = None,
     watermark: str | None = None,
     events: bool = True,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the scoring, quarantine and (optionally) event queries.
 
@@ -59,8 +84,10 @@ def start_scoring(
     model = load_term_model(terms)
     detail = R.scored_detail_stream(stream, model, keys, watermark)
     queries = [
-        start_append(scored_sink_rows(detail, model), sinks.scored, f"{sinks.checkpoints}/scored"),
-        start_append(R.quarantine_stream(stream, watermark), sinks.quarantine, f"{sinks.checkpoints}/quarantine"),
+        start_append(scored_sink_rows(detail, model), sinks.scored, f"{sinks.checkpoints}/scored", partitions=partitions),
+        start_append(
+            R.quarantine_stream(stream, watermark), sinks.quarantine, f"{sinks.checkpoints}/quarantine", partitions=partitions
+        ),
     ]
     if events:
         queries.append(
@@ -69,6 +96,7 @@ def start_scoring(
                 sinks.events,
                 f"{sinks.checkpoints}/events",
                 fmt="json",
+                partitions=partitions,
                 ignoreNullFields="false",
             )
         )
@@ -85,7 +113,7 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def start_counters(spark: SparkSession, sinks: ScoringSinks, table: str) -> StreamingQuery:
+def start_counters(spark: SparkSession, sinks: ScoringSinks, table: str, partitions: int | None = None) -> StreamingQuery:
     """Keep counters and gauges over the scored and quarantine sinks, rewriting ``table`` each micro-batch."""
     scored = spark.readStream.schema(SCORED_SINK_SCHEMA).parquet(sinks.scored)
     rejected = spark.readStream.schema(QUARANTINE_SCHEMA).parquet(sinks.quarantine)
@@ -94,9 +122,10 @@ def start_counters(spark: SparkSession, sinks: ScoringSinks, table: str) -> Stre
     def publish(batch: DataFrame, batch_id: int) -> None:
         R.counters_row(batch).coalesce(1).write.mode("overwrite").parquet(table)
 
-    return (
+    writer = (
         running.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{sinks.checkpoints}/counters")
         .foreachBatch(publish)
-        .start()
     )
+    with state_partitions(spark, partitions):
+        return writer.start()
