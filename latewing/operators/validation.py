@@ -42,16 +42,32 @@ from latewing.schema import (
 )
 
 
+# Built expressions per Spark application: they depend only on field names,
+# and building them is thousands of calls into the JVM.
+_BUILT: dict[tuple[str, str], list[Column]] = {}
+
+
+def _built(df: DataFrame, key: str, build) -> list[Column]:
+    cache_key = (df.sparkSession.sparkContext.applicationId, key)
+    if cache_key not in _BUILT:
+        _BUILT[cache_key] = build()
+    return _BUILT[cache_key]
+
+
 def _stage(df: DataFrame, make) -> DataFrame:
     """Add one column per request field, computed from columns of earlier stages.
 
     Each stage is its own projection, so later stages refer to earlier results
     by name instead of repeating (and multiplying) their expressions.
     """
-    out = {}
-    for name in REQUEST_FIELDS:
-        out.update(make(name))
-    return df.select("*", *[col.alias(alias) for alias, col in out.items()])
+
+    def build() -> list[Column]:
+        out = {}
+        for name in REQUEST_FIELDS:
+            out.update(make(name))
+        return [col.alias(alias) for alias, col in out.items()]
+
+    return df.select("*", *_built(df, make.__name__, build))
 
 
 def _variant_types(name: str) -> dict[str, Column]:
