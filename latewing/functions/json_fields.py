@@ -1,11 +1,11 @@
 """Typed access to fields of a JSON request body, as JVM-side expressions.
 
 The body is parsed once into a VARIANT (``try_parse_json``; malformed text
-gives null). A field's JSON type comes from ``schema_of_variant``; since the
-variant stores ``6.0`` as the exact decimal 6, the literal text of each field
-(one ``from_json`` pass reading every field as a string keeps number
-literals as written) tells an integer literal from a number with a fraction
-or exponent.
+gives null) and each field's value is extracted once. A field's JSON type
+comes from ``schema_of_variant``; since the variant stores ``6.0`` as the
+exact decimal 6, the literal text (``get_json_object``) is consulted for
+zero-scale decimals only, to tell an integer literal from a number with a
+fraction.
 """
 
 from __future__ import annotations
@@ -29,50 +29,50 @@ def is_object(body: Column, variant: Column) -> Column:
     return F.coalesce(variant.isNotNull() & body.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
-def variant_type(variant: Column, name: str) -> Column:
-    """Type name of one field's value (null when absent)."""
-    return F.schema_of_variant(field_variant(variant, name))
-
-
 def field_variant(variant: Column, name: str) -> Column:
+    """One field's value as a VARIANT (null when absent)."""
     return F.try_variant_get(variant, f"$.{name}", "variant")
 
 
-def field_texts(body: Column, names: list[str]) -> Column:
-    """A struct with the literal text of each named field, from one parse of the body."""
-    schema = ", ".join(f"`{n}`: STRING" for n in names)
-    return F.from_json(body, f"STRUCT<{schema}>")
+def variant_type(value: Column) -> Column:
+    """Type name of a field's VARIANT value (null when absent)."""
+    return F.schema_of_variant(value)
 
 
-def json_type(texts: Column, vtype: Column, name: str) -> Column:
+def json_type(body: Column, value: Column, vtype: Column, name: str) -> Column:
     """One of absent, null, boolean, integer, number, string, array, object.
 
-    ``vtype`` is the field's ``variant_type``, computed once beforehand.
+    ``value`` and ``vtype`` are the field's VARIANT and its type name. The
+    variant keeps integer literals as integer types and fractions as decimals
+    with a scale; only a zero-scale decimal (``6.0``, or an integer too large
+    for 64 bits) needs the literal text to tell the two apart.
     """
     t = vtype
-    raw = texts[name]
-    numeric = t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
+    whole = t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$")
+    zero_scale = t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    numeric = t.rlike(r"^(DECIMAL|FLOAT|DOUBLE)")
     return (
-        F.when(t.isNull(), F.lit("absent"))
+        F.when(value.isNull(), F.lit("absent"))
         .when(t == "VOID", F.lit("null"))
         .when(t == "BOOLEAN", F.lit("boolean"))
         .when(t == "STRING", F.lit("string"))
         .when(t.startswith("ARRAY"), F.lit("array"))
         .when(t.startswith("OBJECT"), F.lit("object"))
-        .when(numeric & raw.rlike(_INTEGER_LITERAL), F.lit("integer"))
+        .when(whole, F.lit("integer"))
+        .when(zero_scale & F.get_json_object(body, f"$.{name}").rlike(_INTEGER_LITERAL), F.lit("integer"))
         .when(numeric, F.lit("number"))
     )
 
 
-def string_value(variant: Column, name: str, jtype: Column) -> Column:
-    return F.when(jtype == "string", F.try_variant_get(variant, f"$.{name}", "string"))
+def string_value(value: Column, jtype: Column) -> Column:
+    return F.when(jtype == "string", F.try_variant_get(value, "$", "string"))
 
 
-def number_value(variant: Column, name: str, jtype: Column) -> Column:
-    return F.when(jtype.isin("integer", "number"), F.try_variant_get(variant, f"$.{name}", "double"))
+def number_value(value: Column, jtype: Column) -> Column:
+    return F.when(jtype.isin("integer", "number"), F.try_variant_get(value, "$", "double"))
 
 
-def integer_value(variant: Column, name: str, jtype: Column, svalue: Column, nvalue: Column) -> Column:
+def integer_value(value: Column, jtype: Column, svalue: Column, nvalue: Column) -> Column:
     """The field read as an integer in lax mode, or null when its type is not acceptable.
 
     Accepted: JSON integers, numbers with a zero fraction, booleans (true is 1)
@@ -81,8 +81,8 @@ def integer_value(variant: Column, name: str, jtype: Column, svalue: Column, nva
     from_text = svalue.try_cast("double")
     text_ok = svalue.rlike(_NUMBER_TEXT) & (from_text == F.floor(from_text))
     return (
-        F.when(jtype == "integer", F.coalesce(F.try_variant_get(variant, f"$.{name}", "bigint"), F.floor(nvalue).cast("long")))
+        F.when(jtype == "integer", F.coalesce(F.try_variant_get(value, "$", "bigint"), F.floor(nvalue).cast("long")))
         .when((jtype == "number") & (nvalue == F.floor(nvalue)), F.floor(nvalue).cast("long"))
-        .when(jtype == "boolean", F.try_variant_get(variant, f"$.{name}", "boolean").cast("long"))
+        .when(jtype == "boolean", F.try_variant_get(value, "$", "boolean").cast("long"))
         .when((jtype == "string") & text_ok, F.floor(from_text).cast("long"))
     )

@@ -70,26 +70,30 @@ def _stage(df: DataFrame, make) -> DataFrame:
     return df.select("*", *_built(df, make.__name__, build))
 
 
+def _extracted(name: str) -> dict[str, Column]:
+    return {f"_x_{name}": J.field_variant(F.col("_v"), name)}
+
+
 def _variant_types(name: str) -> dict[str, Column]:
-    return {f"_vt_{name}": J.variant_type(F.col("_v"), name)}
+    return {f"_vt_{name}": J.variant_type(F.col(f"_x_{name}"))}
 
 
 def _typed(name: str) -> dict[str, Column]:
-    return {f"_t_{name}": J.json_type(F.col("_raw"), F.col(f"_vt_{name}"), name)}
+    return {f"_t_{name}": J.json_type(F.col("body"), F.col(f"_x_{name}"), F.col(f"_vt_{name}"), name)}
 
 
 def _values(name: str) -> dict[str, Column]:
-    jt = F.col(f"_t_{name}")
+    jt, x = F.col(f"_t_{name}"), F.col(f"_x_{name}")
     return {
-        f"_s_{name}": J.string_value(F.col("_v"), name, jt),
-        f"_n_{name}": J.number_value(F.col("_v"), name, jt),
+        f"_s_{name}": J.string_value(x, jt),
+        f"_n_{name}": J.number_value(x, jt),
     }
 
 
 def _converted(name: str) -> dict[str, Column]:
     jt, sv, nv = F.col(f"_t_{name}"), F.col(f"_s_{name}"), F.col(f"_n_{name}")
     if name in INT_FIELDS:
-        return {f"_i_{name}": J.integer_value(F.col("_v"), name, jt, sv, nv)}
+        return {f"_i_{name}": J.integer_value(F.col(f"_x_{name}"), jt, sv, nv)}
     return {f"_len_{name}": F.when(jt == "string", C.code_length(sv)), f"_norm_{name}": C.normalized_code(sv)}
 
 
@@ -177,12 +181,10 @@ def check_rows(rows: DataFrame) -> DataFrame:
     upper-case names (null unless the request is valid).
     """
     parsed = rows.select("request_id", "received_at", "body").withColumn("_v", J.parsed_body(F.col("body")))
-    parsed = parsed.withColumn("is_object", J.is_object(F.col("body"), F.col("_v"))).withColumn(
-        "_raw", J.field_texts(F.col("body"), REQUEST_FIELDS)
-    )
-    for make in (_variant_types, _typed, _values, _converted, _flags):
+    parsed = parsed.withColumn("is_object", J.is_object(F.col("body"), F.col("_v")))
+    for make in (_extracted, _variant_types, _typed, _values, _converted, _flags):
         parsed = _stage(parsed, make)
-    staged = [c for c in parsed.columns if c.startswith("_") and c not in ("_v", "_raw")]
+    staged = [c for c in parsed.columns if c.startswith("_") and c != "_v"]
     parsed = _stage(parsed, _field_struct).drop(*staged)
     field_errors = F.array_compact(
         F.array(
@@ -218,7 +220,7 @@ def check_rows(rows: DataFrame) -> DataFrame:
     for name in REQUEST_FIELDS:
         value = F.col(f"_f_{name}.normalized") if name in CODE_FIELDS else F.col(f"_f_{name}.int_value").cast("int")
         features.append(F.when(F.col("valid"), value).alias(REQUEST_TO_FEATURE[name]))
-    return checked.select(*[c for c in checked.columns if c not in ("_v", "_raw", "body")], *features)
+    return checked.select(*[c for c in checked.columns if c not in ("_v", "body")], *features)
 
 
 def check_requests(requests: DataFrame) -> DataFrame:

@@ -125,3 +125,26 @@ def test_bad_bodies_and_redeliveries(spark):
     rows = [(7, None, json.dumps(BASE)), (7, None, json.dumps(BASE))]
     df = spark.createDataFrame(rows, "request_id long, received_at timestamp, body string")
     assert V.check_requests(df).count() == 1
+
+
+def test_json_types(spark):
+    bodies = [
+        '{"month": 6}',
+        '{"month": 6.0}',
+        '{"month": 6.5}',
+        '{"month": 6e0}',
+        '{"month": 100000000000000000000000000000}',
+        '{"month": "6"}',
+        '{"month": true}',
+        '{"month": null}',
+        '{"month": [6]}',
+        '{"month": {"v": 6}}',
+        '{"day": 1}',
+    ]
+    rows = [(i, None, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "request_id long, received_at timestamp, body string")
+    fc = V.field_checks(V.check_requests(df)).where("field = 'month'").orderBy("request_id").collect()
+    assert [r["json_type"] for r in fc] == [
+        "integer", "number", "number", "number", "integer", "string", "boolean", "null", "array", "object", "absent",
+    ]
+    assert fc[5]["string_value"] == "6" and fc[4]["number_value"] == 1e29
