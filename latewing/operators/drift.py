@@ -68,6 +68,10 @@ def with_drift(
 
 
 def with_keyed_drift(valid: DataFrame, size: int = DRIFT_WINDOW) -> DataFrame:
-    """Drift kept separately per normalised origin airport."""
-    keyed = valid.withColumn("origin_airport", normalized_code(F.col("ORIGIN_AIRPORT")))
-    return with_drift(keyed, ["origin_airport"], size=size)
+    """Drift kept separately per origin airport.
+
+    Valid request rows carry normalised codes, so the key is ORIGIN_AIRPORT
+    itself (trimmed and upper-cased again here, which changes nothing for them).
+    """
+    keyed = valid.withColumn("ORIGIN_AIRPORT", normalized_code(F.col("ORIGIN_AIRPORT")))
+    return with_drift(keyed, ["ORIGIN_AIRPORT"], size=size)

@@ -248,7 +248,7 @@ def drift_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drift kept per normalised origin airport."""
     return D.with_keyed_drift(request_to_features(spark, base_dir)).select(
-        "request_id", "origin_airport", "window_mean", "distance_drift_score", "drift_detected"
+        "request_id", F.col("ORIGIN_AIRPORT").alias("origin_airport"), "window_mean", "distance_drift_score", "drift_detected"
     )
 
 

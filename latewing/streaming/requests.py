@@ -78,7 +78,7 @@ def quarantine_stream(stream: DataFrame, watermark: str | None = None) -> DataFr
 
 def _drift_output_schema(keys: list[str]) -> T.StructType:
     fields = [T.StructField("request_id", T.LongType())]
-    fields += [T.StructField(k, T.StringType()) for k in keys]
+    fields += [T.StructField(k, T.StringType()) for k in keys if k not in FEATURES]
     fields += [
         T.StructField(c, T.StringType() if c in ("AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT") else T.IntegerType())
         for c in FEATURES
@@ -138,7 +138,7 @@ def drift_stream(valid: DataFrame, keys: list[str] | None = None, size: int = DR
     already seen for its key is a redelivery and is skipped.
     """
     keys = list(keys or [])
-    cols = ["request_id", *keys, *FEATURES]
+    cols = ["request_id", *[k for k in keys if k not in FEATURES], *FEATURES]
     grouped = valid.select(*cols)
     if keys:
         grouped = grouped.groupBy(*keys)
