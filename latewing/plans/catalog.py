@@ -23,7 +23,7 @@ from latewing.operators import validation as V
 from latewing.operators.scoring import load_term_model, score
 from latewing.operators import training as TR
 from latewing.plans import jobs as JB
-from latewing.plans.scoring import run_scoring
+from latewing.plans.scoring import run_scoring, score_requests_job
 from latewing.session import work_dir
 from latewing.schema import CATEGORICAL, CODE_FIELDS, INT_FIELDS, TARGET, TIME_FIELDS
 from latewing.sources import csv_files as CF
@@ -210,8 +210,10 @@ def validate_calendar_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_invalid(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected requests with their ordered validation errors."""
-    return V.quarantined(_checked(spark, base_dir))
+    """Rejected requests with their ordered validation errors, written to a quarantine table."""
+    path = f"{work_dir(spark, 'quarantine_invalid')}/quarantine"
+    V.quarantined(_checked(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def request_to_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -315,9 +317,20 @@ def _scoring(spark: SparkSession, base_dir: str):
     return run_scoring(TB.prediction_requests(spark, base_dir), _terms(spark, base_dir), _searched(base_dir))
 
 
+def _scoring_job(spark: SparkSession, base_dir: str, name: str, events: bool = False) -> dict[str, str]:
+    return score_requests_job(
+        TB.prediction_requests(spark, base_dir),
+        _terms(spark, base_dir),
+        work_dir(spark, name),
+        _searched(base_dir),
+        events=events,
+    )
+
+
 def score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scored valid requests with anomaly and drift columns."""
-    return _scoring(spark, base_dir).scored
+    """Scored valid requests with anomaly and drift columns; scored rows and quarantine are written."""
+    paths = _scoring_job(spark, base_dir, "score_requests")
+    return spark.read.parquet(paths["scored"]).drop("window_mean")
 
 
 def monitor_counters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,8 +349,9 @@ def monitor_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Structured monitoring events of a scoring run."""
-    return _scoring(spark, base_dir).events()
+    """Structured monitoring events of a scoring run, written as JSON lines that keep null fields."""
+    paths = _scoring_job(spark, base_dir, "event_log", events=True)
+    return spark.read.schema(MO.EVENT_SCHEMA).json(paths["events"])
 
 
 # ---------------------------------------------------------------- CSV exports
@@ -356,8 +370,14 @@ def non_empty_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_scan_projected(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 12 required columns of every data line of complete export files."""
-    return CL.parse_exports(TB.csv_lines(spark, base_dir))
+    """The 12 required columns of every data line of complete export files.
+
+    Files lacking required columns give no rows; they are reported, with their
+    sorted missing columns, in a ``rejected_files`` table.
+    """
+    lines = TB.csv_lines(spark, base_dir)
+    CL.missing_columns(lines).write.mode("overwrite").parquet(f"{work_dir(spark, 'csv_scan_projected')}/rejected_files")
+    return CL.parse_exports(lines)
 
 
 def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,3 +71,35 @@ def run_scoring(requests: DataFrame, terms: DataFrame, searched: list[str] | Non
     valid = V.valid_features(checked)
     detail = score(D.with_drift(D.with_anomalies(valid)), model)
     return ScoringRun(checked, detail, V.quarantined(checked), model)
+
+
+def score_requests_job(
+    requests: DataFrame,
+    terms: DataFrame,
+    out_dir: str,
+    searched: list[str] | None = None,
+    events: bool = False,
+) -> dict[str, str]:
+    """Score a request table and write its outputs; fails before any work when no model exists.
+
+    Writes ``<out_dir>/scored`` (response columns plus ``window_mean``, so
+    gauges can be rebuilt from it), ``<out_dir>/quarantine`` (rejected
+    requests with their errors) and, when asked, ``<out_dir>/events`` (JSON
+    lines keeping null fields). Returns the written paths by name.
+    """
+    run = run_scoring(requests, terms, searched)
+    paths = {"scored": f"{out_dir}/scored", "quarantine": f"{out_dir}/quarantine"}
+    try:
+        run.rejected.write.mode("overwrite").parquet(paths["quarantine"])
+        detail = run.detail.checkpoint(eager=True)
+        scored_columns(detail, run.model.model_path, extra=("window_mean",)).write.mode("overwrite").parquet(
+            paths["scored"]
+        )
+        if events:
+            paths["events"] = f"{out_dir}/events"
+            M.write_events_json(
+                M.events(detail.withColumn("delay_risk", F.col("prediction")), run.rejected), paths["events"]
+            )
+    finally:
+        run.release()
+    return paths
