@@ -7,7 +7,7 @@ from latewing.sources import csv_lines as CL
 
 FULL = ("MONTH,DAY,DAY_OF_WEEK,AIRLINE,ORIGIN_AIRPORT,DESTINATION_AIRPORT,SCHEDULED_DEPARTURE,"
         "SCHEDULED_ARRIVAL,DISTANCE,ARRIVAL_DELAY,CANCELLED,DIVERTED,CANCELLATION_REASON")
-# Reordered, with an extra column, quoted values and a doubled quote.
+# Export lines made up for the test: reordered, with an extra column, quoted values and a doubled quote.
 REORDERED = ("TAXI_OUT,AIRLINE,MONTH,DAY,DAY_OF_WEEK,DESTINATION_AIRPORT,ORIGIN_AIRPORT,SCHEDULED_DEPARTURE,"
              "SCHEDULED_ARRIVAL,DISTANCE,ARRIVAL_DELAY,CANCELLED,DIVERTED,NOTE")
 

@@ -10,6 +10,7 @@ from latewing.streaming import requests as R
 
 
 def _bodies(n, seed=11):
+    """Request bodies made up for the test, with lower-case and padded codes and anomalous values."""
     rnd = random.Random(seed)
     rows = []
     for i in range(1, n + 1):

@@ -33,7 +33,7 @@ def test_base_request_is_valid(spark):
     assert got[0]["valid"] and got[0]["AIRLINE"] == "AA"
 
 
-def test_reference_rejections(spark):
+def test_basic_rejections(spark):
     cases = [
         {**BASE, "destination_airport": "JFK"},
         {**BASE, "scheduled_departure": 999},
