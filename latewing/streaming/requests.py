@@ -8,7 +8,9 @@
   ``applyInPandasWithState`` state (the last N-1 distances, the position and
   the highest request_id seen), so the window continues across micro-batches
   and restarts. The window is global by default, which serialises the state
-  on one key; pass ``keys`` (e.g. the origin airport) to spread it.
+  on one key per (bounded) micro-batch; pass ``keys`` (e.g. the origin
+  airport) to spread it, or use ``window_batches.start_drift_batches``, which
+  keeps the global window distributed inside each micro-batch.
 * ``scored_stream`` - drift stream scored with the served model's terms via
   stream-static broadcast joins.
 * ``event_stream`` and ``counter_stream`` - monitoring events and running
@@ -48,8 +50,15 @@ REQUEST_SCHEMA = T.StructType(
 )
 
 
-def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of requests arriving in ``path`` as a stream."""
+# Files per micro-batch unless told otherwise: a backlog is taken in bounded
+# steps instead of one micro-batch holding everything.
+DEFAULT_FILES_PER_TRIGGER = 64
+
+
+def read_request_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Parquet files of requests arriving in ``path`` as a stream, in bounded micro-batches."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

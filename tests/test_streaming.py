@@ -79,3 +79,27 @@ def test_quarantine_stream_equals_batch(spark, tmp_path):
     want = V.quarantined(V.check_requests(batch))
     assert sorted(got.select("request_id", "errors").collect()) == sorted(want.select("request_id", "errors").collect())
     assert got.count() == got.select("request_id").distinct().count()
+
+
+def test_distributed_global_drift_equals_batch(spark, tmp_path):
+    from latewing.streaming.window_batches import start_drift_batches
+
+    rows = _bodies(300)
+    staged = tmp_path / "staged"
+    _write(spark, rows[:150], str(staged / "a"))
+    _write(spark, rows[150:] + rows[10:15], str(staged / "b"))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in ("a", "b"):
+        for f in (staged / part).glob("*.parquet"):
+            f.rename(inbox / f"{part}-{f.name}")
+        stream = R.read_request_stream(spark, str(inbox), max_files_per_trigger=1)
+        q = start_drift_batches(R.valid_stream(stream), out, ckpt)
+        q.processAllAvailable()
+        q.stop()
+    got = spark.read.parquet(out)
+    batch = spark.createDataFrame([(i, None, b) for i, b in rows], "request_id long, received_at timestamp, body string")
+    want = D.with_drift(V.valid_features(V.check_requests(batch)))
+    cols = ["request_id", "window_size", "window_mean", "drift_detected"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
