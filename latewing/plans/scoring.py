@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from latewing.operators import drift as D
 from latewing.operators import monitoring as M
 from latewing.operators import validation as V
 from latewing.operators.scoring import TermModel, load_term_model, score
+from latewing.session import checkpoint_root
 
 
 @dataclass
@@ -45,6 +45,7 @@ class ScoringRun:
         return M.events(self.detail.withColumn("delay_risk", F.col("prediction")), self.rejected)
 
     def release(self) -> None:
+        """Drop any cached blocks of the checked table."""
         self.checked.unpersist()
 
 
@@ -67,7 +68,10 @@ def scored_columns(detail: DataFrame, model_path: str, extra: tuple[str, ...] =
 def run_scoring(requests: DataFrame, terms: DataFrame, searched: list[str] | None = None) -> ScoringRun:
     """Validate, flag, drift-check and score requests; fails before any work when no model exists."""
     model = load_term_model(terms, searched=searched)
-    checked = V.check_requests(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    # Written once to the shared checkpoint folder: both the scored and the
+    # quarantined branches read it, and no executor memory stays pinned.
+    checkpoint_root(requests.sparkSession)
+    checked = V.check_requests(requests).checkpoint(eager=True)
     valid = V.valid_features(checked)
     detail = score(D.with_drift(D.with_anomalies(valid)), model)
     return ScoringRun(checked, detail, V.quarantined(checked), model)
