@@ -1,10 +1,11 @@
 """Raw flight CSV exports stored one line per row.
 
 Input: ``file_id, file_name, line_no, line`` where line 1 of each file is
-its header. Lines are split with a quote-aware regular expression (a comma
-inside double quotes does not split; a doubled quote inside quotes is one
-quote), so parsing stays a JVM expression and every line is parsed where it
-is stored; only the small per-file header table is broadcast.
+its header. Every line is parsed by Spark's CSV parser (``from_csv``:
+standard double-quote quoting, a doubled quote inside quotes is one quote)
+into as many text fields as the widest header has, so parsing stays a JVM
+expression and every line is parsed where it is stored; only the small
+per-file header table is broadcast.
 
 Required columns are picked by exact header name, in any order; extra
 columns are ignored. Empty fields and the tokens NA, N/A, NULL, nan and NaN
@@ -21,7 +22,6 @@ from latewing.schema import RAW_REQUIRED, RAW_TYPES
 # Tokens read as missing values.
 NULL_TOKENS = ["", "NA", "N/A", "NULL", "nan", "NaN"]
 
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # File tables with more rows than this are joined with a shuffle instead of a broadcast.
 HEADER_BROADCAST_LIMIT = 1_000_000
 
@@ -30,21 +30,39 @@ class MissingColumnsError(ValueError):
     """A file lacks required columns."""
 
 
-def split_fields(line: Column) -> Column:
-    """Fields of one CSV line, unquoted."""
-    raw = F.split(line, _SPLIT, -1)
+# Spark CSV options for one line: quotes escaped by doubling, white space kept.
+_CSV_LINE = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+}
 
-    def unquote(x: Column) -> Column:
-        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-        inner = F.substring(x, 2, F.greatest(F.length(x) - 2, F.lit(0)))
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
 
-    return F.transform(raw, unquote)
+def header_width(lines: DataFrame) -> int:
+    """An upper bound on the number of fields of any header line (commas + 1)."""
+    width = (
+        lines.where(F.col("line_no") == 1)
+        .agg(F.max(F.size(F.split(F.col("line"), ",", -1))).alias("w"))
+        .first()["w"]
+    )
+    return max(1, int(width or 1))
+
 
+def split_fields(line: Column, width: int) -> Column:
+    """The first ``width`` fields of one CSV line as an array of text (null when absent or empty)."""
+    schema = ", ".join(f"`_c{i}` STRING" for i in range(width))
+    parsed = F.from_csv(line, schema, _CSV_LINE)
+    return F.array(*[parsed[f"_c{i}"] for i in range(width)])
 
-def headers(lines: DataFrame) -> DataFrame:
+
+def headers(lines: DataFrame, width: int | None = None) -> DataFrame:
     """One row per file: ``file_id``, ``file_name`` and its header ``names``."""
-    return lines.where(F.col("line_no") == 1).select("file_id", "file_name", split_fields(F.col("line")).alias("names"))
+    width = width or header_width(lines)
+    return lines.where(F.col("line_no") == 1).select(
+        "file_id", "file_name", split_fields(F.col("line"), width).alias("names")
+    )
 
 
 def required_presence(lines: DataFrame, required: list[str] = RAW_REQUIRED) -> DataFrame:
@@ -52,7 +70,11 @@ def required_presence(lines: DataFrame, required: list[str] = RAW_REQUIRED) -> D
     h = headers(lines)
     return h.select(
         "file_id", F.explode(F.array(*[F.lit(c) for c in required])).alias("column_name"), "names"
-    ).select("file_id", "column_name", F.array_contains("names", F.col("column_name")).alias("present"))
+    ).select(
+        "file_id",
+        "column_name",
+        F.coalesce(F.array_contains("names", F.col("column_name")), F.lit(False)).alias("present"),
+    )
 
 
 def missing_columns(lines: DataFrame, required: list[str] = RAW_REQUIRED) -> DataFrame:
@@ -105,7 +127,8 @@ def parse_exports(lines: DataFrame, required: list[str] = RAW_REQUIRED) -> DataF
 
     Columns: ``file_id``, ``line_no`` and the required columns.
     """
-    h = headers(lines)
+    width = header_width(lines)
+    h = headers(lines, width)
     pos = h.select(
         "file_id",
         *[F.array_position("names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in required],
@@ -116,7 +139,9 @@ def parse_exports(lines: DataFrame, required: list[str] = RAW_REQUIRED) -> DataF
     pos = pos.where(complete)
     if pos.count() <= HEADER_BROADCAST_LIMIT:
         pos = F.broadcast(pos)
-    data = lines.where(F.col("line_no") > 1).select("file_id", "line_no", split_fields(F.col("line")).alias("_fields"))
+    data = lines.where(F.col("line_no") > 1).select(
+        "file_id", "line_no", split_fields(F.col("line"), width).alias("_fields")
+    )
     joined = data.join(pos, "file_id")
     return joined.select(
         "file_id",

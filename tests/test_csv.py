@@ -27,9 +27,9 @@ def _lines(spark):
 
 
 def test_fields_split_on_unquoted_commas(spark):
-    df = spark.createDataFrame([('a,"b,c",,"d""e",01234',), (",a",), ('"",x',)], "line string")
-    got = [r[0] for r in df.select(CL.split_fields(df["line"])).collect()]
-    assert got == [["a", "b,c", "", 'd"e', "01234"], ["", "a"], ["", "x"]]
+    df = spark.createDataFrame([('a,"b,c",,"d""e",01234',), (",a",), ('"",x',), (" k ,x",)], "line string")
+    got = [[v or "" for v in r[0]] for r in df.select(CL.split_fields(df["line"], 5)).collect()]
+    assert got == [["a", "b,c", "", 'd"e', "01234"], ["", "a", "", "", ""], ["", "x", "", "", ""], [" k ", "x", "", "", ""]]
 
 
 def test_parse_by_header_name(spark):
