@@ -223,15 +223,21 @@ def check_rows(rows: DataFrame) -> DataFrame:
     return checked.select(*[c for c in checked.columns if c not in ("_v", "body")], *features)
 
 
-def check_requests(requests: DataFrame) -> DataFrame:
+# Columns kept by ``check_requests(..., detail=False)``: what scoring and quarantine need.
+OUTCOME_COLUMNS = ["received_at", "errors", "valid", *REQUEST_TO_FEATURE.values()]
+
+
+def check_requests(requests: DataFrame, detail: bool = True) -> DataFrame:
     """Distinct requests (one per request_id) with the checks of ``check_rows``.
 
     Rows are checked first and de-duplicated afterwards with one aggregate
     on ``request_id``; filters on the outcome then stay above the aggregate
-    instead of being inlined into the row checks.
+    instead of being inlined into the row checks. With ``detail=False`` only
+    the outcome (errors, validity, typed features) crosses the shuffle, not
+    every per-field check.
     """
     checked = check_rows(requests)
-    payload = [c for c in checked.columns if c != "request_id"]
+    payload = [c for c in checked.columns if c != "request_id"] if detail else OUTCOME_COLUMNS
     return (
         checked.groupBy("request_id")
         .agg(F.any_value(F.struct(*payload)).alias("_c"))

@@ -152,8 +152,8 @@ def metrics_by_airline(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- requests
 
 
-def _checked(spark: SparkSession, base_dir: str) -> DataFrame:
-    return V.check_requests(TB.prediction_requests(spark, base_dir))
+def _checked(spark: SparkSession, base_dir: str, detail: bool = True) -> DataFrame:
+    return V.check_requests(TB.prediction_requests(spark, base_dir), detail=detail)
 
 
 def request_json_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,18 +212,18 @@ def validate_calendar_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_invalid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected requests with their ordered validation errors, written to a quarantine table."""
     path = f"{work_dir(spark, 'quarantine_invalid')}/quarantine"
-    V.quarantined(_checked(spark, base_dir)).write.mode("overwrite").parquet(path)
+    V.quarantined(_checked(spark, base_dir, detail=False)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def request_to_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid requests as model rows."""
-    return V.valid_features(_checked(spark, base_dir))
+    return V.valid_features(_checked(spark, base_dir, detail=False))
 
 
 def validation_error_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected requests per field and rule."""
-    return V.error_counts(V.quarantined(_checked(spark, base_dir)))
+    return V.error_counts(V.quarantined(_checked(spark, base_dir, detail=False)))
 
 
 def point_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:

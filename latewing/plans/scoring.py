@@ -71,7 +71,7 @@ def run_scoring(requests: DataFrame, terms: DataFrame, searched: list[str] | Non
     # Written once to the shared checkpoint folder: both the scored and the
     # quarantined branches read it, and no executor memory stays pinned.
     checkpoint_root(requests.sparkSession)
-    checked = V.check_requests(requests).checkpoint(eager=True)
+    checked = V.check_requests(requests, detail=False).checkpoint(eager=True)
     valid = V.valid_features(checked)
     detail = score(D.with_drift(D.with_anomalies(valid)), model)
     return ScoringRun(checked, detail, V.quarantined(checked), model)

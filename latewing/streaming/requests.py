@@ -73,8 +73,8 @@ def dedup_requests(stream: DataFrame, watermark: str | None = None) -> DataFrame
 
 
 def checked_stream(stream: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Per-row checks, then de-duplication on request_id."""
-    checked = V.check_rows(stream)
+    """Per-row checks, then de-duplication on request_id; only the outcome columns are kept."""
+    checked = V.check_rows(stream).select("request_id", *V.OUTCOME_COLUMNS)
     if watermark:
         return checked.withWatermark("received_at", watermark).dropDuplicates(["request_id", "received_at"])
     return checked.dropDuplicates(["request_id"])
