@@ -38,19 +38,18 @@ def lexicon(docs: DataFrame, text_col: str, least_share: float, most_share: floa
     return found.agg(F.count("*").alias("n")).where(F.col("n").between(least_share * count, most_share * count)).select("term")
 
 
-def _subset_hash(found: Column, sparsity: int, number: int) -> Column:
-    """Hash of the terms in one random subset of the lexicon; dashes when there are none."""
-    if sparsity > 1:
-        # The terms are hashes; each sparsity looks at bits of its own.
-        shift = 5 * (sparsity.bit_length() // 2)
-        found = F.filter(found, lambda t: F.shiftright(t, shift).bitwiseAND(F.lit(sparsity - 1)) == number)
-    digits = F.right(F.lpad(F.lower(F.hex(F.xxhash64(found))), 16, "0"), F.lit(HASH_DIGITS))
-    return F.when(F.size(found) > 0, digits).otherwise("-" * HASH_DIGITS)
+def _subset_hashes(found: Column, sparsity: int, subsets: int) -> Column:
+    """Hashes of the terms in each of several random subsets of the lexicon; dashes where there are none."""
+    # The terms are hashes themselves, and each sparsity looks at bits of its own.
+    part = lambda t: F.shiftright(t, 5 * (sparsity.bit_length() // 2)).bitwiseAND(F.lit(sparsity - 1))
+    terms_of = F.transform(F.sequence(F.lit(0), F.lit(subsets - 1)), lambda k: F.filter(found, lambda t: part(t) == k))
+    digits = lambda own: F.right(F.lpad(F.lower(F.hex(F.xxhash64(own))), 16, "0"), F.lit(HASH_DIGITS))
+    return F.transform(terms_of, lambda own: F.when(F.size(own) > 0, digits(own)).otherwise("-" * HASH_DIGITS))
 
 
 def fingerprint(found: Column) -> Column:
     """Fingerprint of a sorted array of term hashes: one hash for each subset, side by side."""
-    return F.concat(*[_subset_hash(found, sparsity, k) for sparsity, subsets in SUBSETS for k in range(subsets)])
+    return F.array_join(F.concat(*[_subset_hashes(found, sparsity, n) for sparsity, n in SUBSETS]), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
