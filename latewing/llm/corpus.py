@@ -124,7 +124,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License labels of every document, from exact phrases and from notices that may be misspelt."""
     found = licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
     exact, fuzzy = F.col("phrases"), F.col("notices")
-    names = lambda column: F.array_join(F.array_sort(F.array_distinct(column)), ",")
+    names = lambda column: F.array_join(F.sort_array(F.array_distinct(column)), ",")
     return found.select(
         "doc_id",
         "n_words",

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from latewing.llm.lineage import cut
 
-TERM_BREAKS = r"[^\p{L}\p{N}]+"
+TERM_BREAKS = r"[\s\p{Punct}]+"
 # Sparsity and number of the lexicon's subsets: each holds one in so many of its terms. The sparse ones
 # tell how much of a long text is the same, the dense ones do so for a short text.
-SUBSETS = ((1, 1), (4, 4), (16, 16), (64, 16), (256, 16), (1024, 16))
+SUBSETS = ((1, 1), (4, 2), (16, 8), (64, 16), (256, 16), (1024, 16))
 HASH_DIGITS = 8
 
 
 def terms(text: Column) -> Column:
-    """Distinct lower-case words of a text."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), TERM_BREAKS), lambda t: t != ""))
+    """Distinct lower-case words of a text; punctuation at its start or end adds an empty one."""
+    return F.array_distinct(F.split(F.lower(text), TERM_BREAKS))
 
 
 def lexicon(docs: DataFrame, text_col: str, least_share: float, most_share: float) -> DataFrame:
@@ -34,22 +34,25 @@ def lexicon(docs: DataFrame, text_col: str, least_share: float, most_share: floa
     average, divided by it, whatever the size of the corpus.
     """
     count = docs.count()
-    found = docs.select(F.explode(terms(F.col(text_col))).alias("term")).groupBy(F.xxhash64("term").alias("term"))
+    words = docs.select(F.explode(terms(F.col(text_col))).alias("term")).where("term <> ''")
+    found = words.groupBy(F.xxhash64("term").alias("term"))
     return found.agg(F.count("*").alias("n")).where(F.col("n").between(least_share * count, most_share * count)).select("term")
 
 
-def _subset_hashes(found: Column, sparsity: int, subsets: int) -> Column:
-    """Hashes of the terms in each of several random subsets of the lexicon; dashes where there are none."""
+def _subset_of(term: Column, sparsity: int) -> Column:
+    """Number, below ``sparsity``, of the random part of the lexicon that a term is in."""
     # The terms are hashes themselves, and each sparsity looks at bits of its own.
-    part = lambda t: F.shiftright(t, 5 * (sparsity.bit_length() // 2)).bitwiseAND(F.lit(sparsity - 1))
-    terms_of = F.transform(F.sequence(F.lit(0), F.lit(subsets - 1)), lambda k: F.filter(found, lambda t: part(t) == k))
-    digits = lambda own: F.right(F.lpad(F.lower(F.hex(F.xxhash64(own))), 16, "0"), F.lit(HASH_DIGITS))
-    return F.transform(terms_of, lambda own: F.when(F.size(own) > 0, digits(own)).otherwise("-" * HASH_DIGITS))
+    return F.shiftright(term, 5 * (sparsity.bit_length() // 2)).bitwiseAND(F.lit(sparsity - 1))
 
 
-def fingerprint(found: Column) -> Column:
-    """Fingerprint of a sorted array of term hashes: one hash for each subset, side by side."""
-    return F.array_join(F.concat(*[_subset_hashes(found, sparsity, n) for sparsity, n in SUBSETS]), "")
+def _subset_hashes(found: Column, sparsity: int, subsets: int) -> Column:
+    """Hashes of the terms in each of the first ``subsets`` parts; dashes where there are none."""
+    digits = lambda own: F.right(F.lpad(F.lower(F.hex(F.xxhash64(F.sort_array(own)))), 16, "0"), F.lit(HASH_DIGITS))
+    hashed = lambda own: F.when(F.size(own) > 0, digits(own)).otherwise("-" * HASH_DIGITS)
+    if subsets == 1:
+        return F.array(hashed(found))
+    parts = F.sequence(F.lit(0), F.lit(subsets - 1))
+    return F.transform(F.transform(parts, lambda k: F.filter(found, lambda t: _subset_of(t, sparsity) == k)), hashed)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -65,10 +68,15 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(same / F.greatest(either, F.lit(1)))
 
 
-def _numbered_terms(number: int, text: Column) -> Column:
-    """Hashes of a text's terms, each with the text's number; none for a null text."""
-    hashes = F.transform(terms(text), lambda t: F.struct(F.lit(number).alias("text"), F.xxhash64(t).alias("term")))
-    return F.coalesce(hashes, F.array().cast("array<struct<text:int,term:bigint>>"))
+def _fingerprint(number: int) -> Column:
+    """One hash for each subset, side by side. Without terms in the band the first stands for all terms."""
+    hashes = []
+    for sparsity, subsets in SUBSETS:
+        found = F.col(f"terms_{number}_{sparsity}")
+        if sparsity == 1:
+            found = F.when(F.size(found) > 0, found).otherwise(F.col(f"every_{number}"))
+        hashes.append(_subset_hashes(found, sparsity, subsets))
+    return F.array_join(F.concat(*hashes), "")
 
 
 def fingerprints(
@@ -84,16 +92,20 @@ def fingerprints(
     """
     band = F.broadcast(cut(lexicon(corpus, corpus_text_col, least_share, most_share)).withColumn("in_band", F.lit(True)))
     kept = [c for c in texts.columns if c not in text_cols]
-    words = F.concat(*[_numbered_terms(k, F.col(c)) for k, c in enumerate(text_cols)])
-    rows = texts.select(*kept, F.explode_outer(words).alias("w")).select(*kept, "w.text", "w.term").join(band, "term", "left")
+    each = F.explode(F.array(*[F.struct(F.lit(k).alias("number"), F.col(c).alias("text")) for k, c in enumerate(text_cols)]))
+    found = texts.select(*kept, each.alias("t")).select(*kept, "t.number", terms(F.coalesce("t.text", F.lit(""))).alias("words"))
+    # A hash of all words goes along with a row of its own, so every text keeps a row.
+    every = F.when(F.array_join("words", "") != "", F.xxhash64(F.sort_array("words"))).alias("every")
+    found = found.select(*kept, "number", every, F.concat(F.array(F.lit("")), "words").alias("words"))
+    words = found.select(*kept, "number", "every", F.explode_outer("words").alias("word"))
+    words = words.withColumn("term", F.when(F.col("word") != "", F.xxhash64("word")))
+    rows = words.join(band, "term", "left").where("in_band OR term IS NULL")
     sets = []
     for k in range(len(text_cols)):
-        own = F.col("text") == k
-        sets.append(F.collect_list(F.when(own & F.col("in_band"), F.col("term"))).alias(f"band_{k}"))
-        sets.append(F.bit_xor(F.when(own, F.col("term"))).alias(f"all_{k}"))
+        own = F.col("number") == k
+        for sparsity, subsets in SUBSETS:
+            used = own & (_subset_of(F.col("term"), sparsity) < subsets)
+            sets.append(F.collect_list(F.when(used, F.col("term"))).alias(f"terms_{k}_{sparsity}"))
+        sets.append(F.array_compact(F.array(F.max(F.when(own, F.col("every"))))).alias(f"every_{k}"))
     grouped = rows.groupBy(*kept).agg(*sets)
-    out = []
-    for k, name in enumerate(text_cols.values()):
-        other = F.filter(F.array(F.col(f"all_{k}")), lambda t: t.isNotNull())
-        out.append(F.when(F.size(f"band_{k}") > 0, F.array_sort(f"band_{k}")).otherwise(other).alias(name))
-    return grouped.select(*kept, *out).select(*kept, *[fingerprint(F.col(n)).alias(n) for n in text_cols.values()])
+    return grouped.select(*kept, *[_fingerprint(k).alias(name) for k, name in enumerate(text_cols.values())])

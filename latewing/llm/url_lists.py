@@ -70,7 +70,7 @@ def judge_captures(
         .join(F.broadcast(intervals) if few else intervals, "domain")
         .where(active)
         .groupBy("host", "at")
-        .agg(F.array_sort(F.collect_set(F.coalesce("list_name", F.lit("")))).alias("lists"))
+        .agg(F.sort_array(F.collect_set(F.coalesce("list_name", F.lit("")))).alias("lists"))
         .withColumnRenamed("host", "_host")
     )
     joined = rows.join(hits, (F.col("host") == F.col("_host")) & (F.col(time_col) == F.col("at")), "left")
