@@ -77,7 +77,10 @@ def _ball(bits: list[int], radius: int) -> list[int]:
 
 
 def _variants(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``key, fingerprint``: two fingerprints within ``max_bits`` share at least one key."""
+    """``key, flip, fingerprint``: two fingerprints within ``max_bits`` share at least one key.
+
+    ``flip`` marks the bits in which the key differs from the fingerprint outside the block left out.
+    """
     radius = max_bits // 2
     blocks = [range(0, 21), range(21, 42), range(42, 64)] if max_bits % 2 else [range(0)]
     keeps, flips = [], []
@@ -88,15 +91,31 @@ def _variants(prints: DataFrame, max_bits: int) -> DataFrame:
         flips += map(_signed, ball)
     every = prints.select("fingerprint", F.posexplode(F.lit(flips)).alias("at", "flip"))
     return every.select(
-        F.col("fingerprint").bitwiseAND(F.get(F.lit(keeps), F.col("at"))).bitwiseXOR(F.col("flip")).alias("key"), "fingerprint"
+        F.col("fingerprint").bitwiseAND(F.get(F.lit(keeps), F.col("at"))).bitwiseXOR(F.col("flip")).alias("key"), "flip", "fingerprint"
     )
 
 
 def _links_of_pairs(collisions: DataFrame, max_bits: int) -> DataFrame:
-    """Exact comparison of the members of small groups."""
-    groups = collisions.where(F.col("n") <= PAIRWISE_LIMIT).groupBy("key").agg(F.collect_list("fingerprint").alias("all"))
-    pairs = groups.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b")).where("a < b")
-    return pairs.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    """Exact comparison of the members of small groups.
+
+    Fingerprints that agree outside the block share all their keys; they are compared at the unchanged one.
+    """
+    member = F.struct("fingerprint", "flip")
+    groups = collisions.where(F.col("n") <= PAIRWISE_LIMIT).groupBy("key").agg(F.collect_list(member).alias("all"))
+
+    def is_link(a, b):
+        once = (a["flip"] != b["flip"]) | (a["flip"] == 0)
+        near = F.bit_count(a["fingerprint"].bitwiseXOR(b["fingerprint"])) <= max_bits
+        return (a["fingerprint"] < b["fingerprint"]) & once & near
+
+    links = F.transform(
+        "all",
+        lambda a: F.transform(
+            F.filter("all", lambda b: is_link(a, b)),
+            lambda b: F.struct(a["fingerprint"].alias("a"), b["fingerprint"].alias("b")),
+        ),
+    )
+    return groups.select(F.inline(F.flatten(links))).distinct()
 
 
 def _links_of_dense(collisions: DataFrame, max_bits: int) -> DataFrame:
