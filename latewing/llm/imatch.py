@@ -57,33 +57,27 @@ def _subset_hashes(found: Column, sparsity: int, subsets: int) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of the subsets with terms in either text that have the same hash in both; 1 for equal fingerprints."""
-    starts = F.sequence(F.lit(1), F.lit(HASH_DIGITS * sum(n for _, n in SUBSETS)), F.lit(HASH_DIGITS))
-    pieces = F.transform(
-        starts,
-        lambda at: F.struct(F.substr(a, at, F.lit(HASH_DIGITS)).alias("a"), F.substr(b, at, F.lit(HASH_DIGITS)).alias("b")),
-    )
-    empty = "-" * HASH_DIGITS
-    either = F.size(F.filter(pieces, lambda p: (p["a"] != empty) | (p["b"] != empty)))
-    same = F.size(F.filter(pieces, lambda p: (p["a"] == p["b"]) & (p["a"] != empty)))
-    return F.when(a == b, 1.0).otherwise(same / F.greatest(either, F.lit(1)))
+    none = F.lit("-" * HASH_DIGITS)
+    same = F.zip_with(a, b, lambda x, y: F.when((x != none) | (y != none), x == y))
+    return F.when(a == b, 1.0).otherwise(F.size(F.filter(same, lambda s: s)) / F.greatest(F.size(F.array_compact(same)), F.lit(1)))
 
 
 def _fingerprint(number: int) -> Column:
-    """One hash for each subset, side by side. Without terms in the band the first stands for all terms."""
+    """One hash for each subset. Without terms in the band the first stands for all terms."""
     hashes = []
     for sparsity, subsets in SUBSETS:
         found = F.col(f"terms_{number}_{sparsity}")
         if sparsity == 1:
             found = F.when(F.size(found) > 0, found).otherwise(F.col(f"every_{number}"))
         hashes.append(_subset_hashes(found, sparsity, subsets))
-    return F.array_join(F.concat(*hashes), "")
+    return F.concat(*hashes)
 
 
 def fingerprints(
     texts: DataFrame, corpus: DataFrame, text_cols: dict[str, str], corpus_text_col: str = "text",
     least_share: float = 0.0002, most_share: float = 0.05,
 ) -> DataFrame:
-    """``texts`` with a fingerprint column for each entry ``text column: new column`` in place of the text.
+    """``texts`` with a fingerprint, an array of hashes, for each entry ``text column: new column`` in place of the text.
 
     The lexicon comes from all of ``corpus``. Of a text without any term in
     the band all terms count, so short texts differ too; texts without words,
