@@ -94,14 +94,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
     texts = pairs.select("doc_id", "next_doc_id", length.cast("long").alias("n_chars"), "text", edited.alias("edited"))
-    texts = texts.withColumn("edited_sha256", F.sha2("edited", 256))
+    texts = texts.withColumn("sha256", F.unhex(F.sha2("edited", 256)))
     found = imatch.fingerprints(texts, docs, {"text": "fingerprint", "edited": "edited_fingerprint"})
     found = imatch.cut(found)
     following = found.select(F.col("doc_id").alias("_next"), F.col("fingerprint").alias("next_fingerprint"))
     return found.join(following, F.col("next_doc_id") == F.col("_next")).select(
         "doc_id",
         "n_chars",
-        "edited_sha256",
+        F.lower(F.hex("sha256")).alias("edited_sha256"),
         F.array_join("fingerprint", "").alias("fingerprint"),
         F.array_join("edited_fingerprint", "").alias("edited_fingerprint"),
         imatch.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),

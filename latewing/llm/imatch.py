@@ -17,7 +17,7 @@ from latewing.llm.lineage import cut
 TERM_BREAKS = r"[\s\p{Punct}]+"
 # Sparsity and number of the lexicon's subsets: each holds one in so many of its terms. The sparse ones
 # tell how much of a long text is the same, the dense ones do so for a short text.
-SUBSETS = ((1, 1), (4, 2), (16, 8), (64, 16), (256, 16), (1024, 16))
+SUBSETS = ((4, 2), (16, 6), (64, 16), (256, 16), (1024, 16))
 HASH_DIGITS = 8
 
 
@@ -39,18 +39,17 @@ def lexicon(docs: DataFrame, text_col: str, least_share: float, most_share: floa
     return found.agg(F.count("*").alias("n")).where(F.col("n").between(least_share * count, most_share * count)).select("term")
 
 
-def _subset_of(term: Column, sparsity: int) -> Column:
+def _subset_of(code: Column, sparsity: int) -> Column:
     """Number, below ``sparsity``, of the random part of the lexicon that a term is in."""
-    # The terms are hashes themselves, and each sparsity looks at bits of its own.
-    return F.shiftright(term, 5 * (sparsity.bit_length() // 2)).bitwiseAND(F.lit(sparsity - 1))
+    # Codes are hashes, and each sparsity looks at bits of its own.
+    used = sum(s.bit_length() - 1 for s, _ in SUBSETS if s < sparsity)
+    return F.shiftright(code, used).bitwiseAND(F.lit(sparsity - 1))
 
 
 def _subset_hashes(found: Column, sparsity: int, subsets: int) -> Column:
     """Hashes of the terms in each of the first ``subsets`` parts; dashes where there are none."""
     digits = lambda own: F.right(F.lpad(F.lower(F.hex(F.xxhash64(F.sort_array(own)))), 16, "0"), F.lit(HASH_DIGITS))
     hashed = lambda own: F.when(F.size(own) > 0, digits(own)).otherwise("-" * HASH_DIGITS)
-    if subsets == 1:
-        return F.array(hashed(found))
     parts = F.sequence(F.lit(0), F.lit(subsets - 1))
     return F.transform(F.transform(parts, lambda k: F.filter(found, lambda t: _subset_of(t, sparsity) == k)), hashed)
 
@@ -63,14 +62,12 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def _fingerprint(number: int) -> Column:
-    """One hash for each subset. Without terms in the band the first stands for all terms."""
-    hashes = []
-    for sparsity, subsets in SUBSETS:
-        found = F.col(f"terms_{number}_{sparsity}")
-        if sparsity == 1:
-            found = F.when(F.size(found) > 0, found).otherwise(F.col(f"every_{number}"))
-        hashes.append(_subset_hashes(found, sparsity, subsets))
-    return F.concat(*hashes)
+    """One hash for each subset. If none has a term, a hash of all words takes the first place."""
+    hashes = F.concat(*[_subset_hashes(F.col(f"terms_{number}_{s}"), s, n) for s, n in SUBSETS])
+    every = F.right(F.lpad(F.lower(F.hex(f"every_{number}")), 16, "0"), F.lit(HASH_DIGITS))
+    rest = F.array_repeat(F.lit("-" * HASH_DIGITS), sum(n for _, n in SUBSETS) - 1)
+    terms_found = sum((F.size(f"terms_{number}_{s}") for s, _ in SUBSETS), F.lit(0))
+    return F.when((terms_found > 0) | F.col(f"every_{number}").isNull(), hashes).otherwise(F.concat(F.array(every), rest))
 
 
 def fingerprints(
@@ -79,12 +76,12 @@ def fingerprints(
 ) -> DataFrame:
     """``texts`` with a fingerprint, an array of hashes, for each entry ``text column: new column`` in place of the text.
 
-    The lexicon comes from all of ``corpus``. Of a text without any term in
-    the band all terms count, so short texts differ too; texts without words,
+    The lexicon comes from all of ``corpus``. Of a text without any such
+    term all words count, so short texts differ too; texts without words,
     null ones included, share the fingerprint of dashes. The other columns of
     ``texts`` must identify its rows: rows equal in them are merged.
     """
-    band = F.broadcast(cut(lexicon(corpus, corpus_text_col, least_share, most_share)).withColumn("in_band", F.lit(True)))
+    band = F.broadcast(cut(lexicon(corpus, corpus_text_col, least_share, most_share)).withColumn("code", F.shiftright("term", 32).cast("int")))
     kept = [c for c in texts.columns if c not in text_cols]
     each = F.explode(F.array(*[F.struct(F.lit(k).alias("number"), F.col(c).alias("text")) for k, c in enumerate(text_cols)]))
     found = texts.select(*kept, each.alias("t")).select(*kept, "t.number", terms(F.coalesce("t.text", F.lit(""))).alias("words"))
@@ -93,13 +90,13 @@ def fingerprints(
     found = found.select(*kept, "number", every, F.concat(F.array(F.lit("")), "words").alias("words"))
     words = found.select(*kept, "number", "every", F.explode_outer("words").alias("word"))
     words = words.withColumn("term", F.when(F.col("word") != "", F.xxhash64("word")))
-    rows = words.join(band, "term", "left").where("in_band OR term IS NULL")
+    rows = words.join(band, "term", "left").where("code IS NOT NULL OR term IS NULL")
     sets = []
     for k in range(len(text_cols)):
         own = F.col("number") == k
         for sparsity, subsets in SUBSETS:
-            used = own & (_subset_of(F.col("term"), sparsity) < subsets)
-            sets.append(F.collect_list(F.when(used, F.col("term"))).alias(f"terms_{k}_{sparsity}"))
-        sets.append(F.array_compact(F.array(F.max(F.when(own, F.col("every"))))).alias(f"every_{k}"))
+            used = own & (_subset_of(F.col("code"), sparsity) < subsets)
+            sets.append(F.collect_list(F.when(used, F.col("code"))).alias(f"terms_{k}_{sparsity}"))
+        sets.append(F.max(F.when(own, F.col("every"))).alias(f"every_{k}"))
     grouped = rows.groupBy(*kept).agg(*sets)
     return grouped.select(*kept, *[_fingerprint(k).alias(name) for k, name in enumerate(text_cols.values())])

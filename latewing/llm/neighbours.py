@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A window over so many rows stays in memory.
-RANGE_ROWS = 4000
+RANGE_ROWS = 3000
 MOST_RANGES = 10_000
 LOWEST = -(1 << 63)
 
