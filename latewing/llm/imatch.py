@@ -19,6 +19,8 @@ TERM_BREAKS = r"[\s\p{Punct}]+"
 # tell how much of a long text is the same, the dense ones do so for a short text.
 SUBSETS = ((4, 2), (16, 6), (64, 16), (256, 16), (1024, 16))
 HASH_DIGITS = 8
+# With fewer terms than this in its subsets, a text is told apart by all its words.
+FEW_TERMS = 8
 
 
 def terms(text: Column) -> Column:
@@ -62,12 +64,12 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def _fingerprint(number: int) -> Column:
-    """One hash for each subset. If none has a term, a hash of all words takes the first place."""
+    """One hash for each subset. With few terms in them, a hash of all words takes the first place."""
     hashes = F.concat(*[_subset_hashes(F.col(f"terms_{number}_{s}"), s, n) for s, n in SUBSETS])
     every = F.right(F.lpad(F.lower(F.hex(f"every_{number}")), 16, "0"), F.lit(HASH_DIGITS))
-    rest = F.array_repeat(F.lit("-" * HASH_DIGITS), sum(n for _, n in SUBSETS) - 1)
-    terms_found = sum((F.size(f"terms_{number}_{s}") for s, _ in SUBSETS), F.lit(0))
-    return F.when((terms_found > 0) | F.col(f"every_{number}").isNull(), hashes).otherwise(F.concat(F.array(every), rest))
+    found = sum((F.size(f"terms_{number}_{s}") for s, _ in SUBSETS), F.lit(0))
+    few = (found < FEW_TERMS) & F.col(f"every_{number}").isNotNull()
+    return F.transform(hashes, lambda own, at: F.when(few & (at == 0), every).otherwise(own))
 
 
 def fingerprints(
@@ -76,8 +78,8 @@ def fingerprints(
 ) -> DataFrame:
     """``texts`` with a fingerprint, an array of hashes, for each entry ``text column: new column`` in place of the text.
 
-    The lexicon comes from all of ``corpus``. Of a text without any such
-    term all words count, so short texts differ too; texts without words,
+    The lexicon comes from all of ``corpus``. A text with few such terms
+    also has a hash of all its words, so short texts differ too; texts without words,
     null ones included, share the fingerprint of dashes. The other columns of
     ``texts`` must identify its rows: rows equal in them are merged.
     """

@@ -2,29 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latewing.functions.ranges import range_of
+
 # A window over so many rows stays in memory.
 RANGE_ROWS = 3000
 MOST_RANGES = 10_000
 LOWEST = -(1 << 63)
 
 
-def _range_of(key: Column, bounds: list[int]) -> Column:
-    """Number of bounds below ``key``, found by halving."""
-    steps, size = [], 1
-    while size <= len(bounds):
-        steps.insert(0, size)
-        size *= 2
-    table = F.lit(bounds)
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda at, step: F.when(F.get(table, at + step - 1) < key, at + step).otherwise(at),
-    )
-
-
 def with_next(rows: DataFrame, id_col: str, *carried: str) -> DataFrame:
     """``rows`` with ``next_<column>`` of the row after it by descending id, for the id and each carried column.
 
@@ -46,7 +34,7 @@ def with_next(rows: DataFrame, id_col: str, *carried: str) -> DataFrame:
     bounds = sorted({found[0], *(found[1] if shares else [])})
     own = F.col("_range")
     homes = F.when(F.get(F.lit(bounds), own) == F.col("_key"), F.array(own, F.pmod(own + 1, F.lit(len(bounds))))).otherwise(F.array(own))
-    dealt = rows.withColumn("_key", key).withColumn("_range", _range_of(F.col("_key"), bounds))
+    dealt = rows.withColumn("_key", key).withColumn("_range", range_of(F.col("_key"), bounds))
     dealt = dealt.select("*", F.posexplode(homes).alias("_guest", "_home"))
     order = Window.partitionBy("_home").orderBy("_guest", F.desc("_key"), F.xxhash64(*carried) if carried else F.lit(0))
     following = [F.lead(c).over(order).alias(f"next_{c}") for c in (id_col, *carried)]
