@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 JSON_TYPES = ("absent", "null", "boolean", "integer", "number", "string", "array", "object")
 
-_INTEGER_LITERAL = r"^-?[0-9]+$"
+_INTEGER_LITERAL = r"\A-?[0-9]+\z"
 # A string holding a JSON-style number: optional sign, digits, optional fraction and exponent.
-_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_NUMBER_TEXT = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parsed_body(body: Column) -> Column:
@@ -44,12 +44,12 @@ def json_type(body: Column, value: Column, vtype: Column, name: str) -> Column:
 
     ``value`` and ``vtype`` are the field's VARIANT and its type name. The
     variant keeps integer literals as integer types and fractions as decimals
-    with a scale; only a zero-scale decimal (``6.0``, or an integer too large
-    for 64 bits) needs the literal text to tell the two apart.
+    with a scale; only a zero-scale decimal or a double (``6.0``, or an integer
+    too large for 64 bits) needs the literal text to tell the two apart.
     """
     t = vtype
     whole = t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$")
-    zero_scale = t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    zero_scale = t.rlike(r"^(DECIMAL\([0-9]+,0\)|FLOAT|DOUBLE)$")
     numeric = t.rlike(r"^(DECIMAL|FLOAT|DOUBLE)")
     return (
         F.when(value.isNull(), F.lit("absent"))
@@ -76,13 +76,14 @@ def integer_value(value: Column, jtype: Column, svalue: Column, nvalue: Column)
     """The field read as an integer in lax mode, or null when its type is not acceptable.
 
     Accepted: JSON integers, numbers with a zero fraction, booleans (true is 1)
-    and strings holding such a number ('6', '6.0').
+    and strings holding such a number ('6', '6.0'). Whole numbers beyond 64
+    bits become the nearest 64-bit one, which no range contains.
     """
     from_text = svalue.try_cast("double")
-    text_ok = svalue.rlike(_NUMBER_TEXT) & (from_text == F.floor(from_text))
+    text_ok = svalue.rlike(_NUMBER_TEXT) & (from_text == F.rint(from_text))
     return (
         F.when(jtype == "integer", F.coalesce(F.try_variant_get(value, "$", "bigint"), F.floor(nvalue).cast("long")))
-        .when((jtype == "number") & (nvalue == F.floor(nvalue)), F.floor(nvalue).cast("long"))
+        .when((jtype == "number") & (nvalue == F.rint(nvalue)), F.floor(nvalue).cast("long"))
         .when(jtype == "boolean", F.try_variant_get(value, "$", "boolean").cast("long"))
         .when((jtype == "string") & text_ok, F.floor(from_text).cast("long"))
     )

@@ -22,6 +22,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latewing.functions.ranges import range_of
 from latewing.session import checkpoint_root
 
 # Bucket tables above this many rows are joined with a shuffle instead of a broadcast.
@@ -49,17 +50,18 @@ def trailing_sum(
     # in the shared checkpoint folder instead of recomputing its lineage each time.
     checkpoint_root(df.sparkSession)
     df = df.checkpoint(eager=True)
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    stats = df.agg(F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return (
             df.withColumn("pos", F.lit(None).cast("long"))
             .withColumn("window_rows", F.lit(None).cast("int"))
             .withColumn("window_sum", F.lit(None).cast("long"))
         )
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    with_bucket = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    # Bounds at even shares of the rows, so that gaps in the order leave no bucket overfull.
+    buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
+    shares = [k / buckets for k in range(1, buckets)]
+    bounds = df.agg(F.percentile_approx(order_col, shares, 100 * buckets)).first()[0] if shares else []
+    with_bucket = df.withColumn("_bucket", range_of(F.col(order_col), bounds).cast("long"))
 
     counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

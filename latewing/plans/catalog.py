@@ -9,7 +9,7 @@ session's checkpoint folder (see ``latewing.session``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewing.operators import drift as D
@@ -254,6 +254,36 @@ def keyed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def drift_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drift kept per request channel, as stored."""
+    channels = TB.prediction_requests(spark, base_dir).select("request_id", "channel").dropDuplicates(["request_id"])
+    valid = request_to_features(spark, base_dir).select("request_id", "DISTANCE").join(channels, "request_id")
+    return D.with_drift(valid, ["channel"]).select(
+        "request_id", "channel", "window_mean", "distance_drift_score", "drift_detected"
+    )
+
+
+def late_rate_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of late arrivals per origin and destination, codes as written."""
+    late = F.count_if(F.col(TARGET) == 1)
+    routes = _labelled(spark, base_dir).groupBy("ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+    return routes.agg(F.count("*").alias("flights"), late.alias("late_flights")).withColumn(
+        "late_rate", F.col("late_flights") / F.col("flights")
+    )
+
+
+def ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days between flight and load per carrier, with the share of lines loaded by then."""
+    flown = F.try_to_date(F.format_string("%04d-%02d-%02d", "YEAR", "MONTH", "DAY"), "yyyy-MM-dd")
+    airline = F.nullif(F.upper(F.regexp_replace("AIRLINE", r"^\s+|\s+$", "")), F.lit(""))
+    lines = TB.flight_records(spark, base_dir).where("YEAR IS NOT NULL AND MONTH IS NOT NULL AND DAY IS NOT NULL")
+    lags = lines.select(airline.alias("AIRLINE"), F.date_diff(F.to_date("ingested_at"), flown).alias("lag_days"))
+    counts = lags.where("lag_days IS NOT NULL").groupBy("AIRLINE", "lag_days").agg(F.count("*").alias("lines"))
+    carrier = Window.partitionBy("AIRLINE")
+    loaded = F.sum("lines").over(carrier.orderBy("lag_days")) / F.sum("lines").over(carrier)
+    return counts.withColumn("loaded_share", loaded)
+
+
 def _served(spark: SparkSession, base_dir: str):
     return load_term_model(_terms(spark, base_dir), searched=_searched(base_dir))
 

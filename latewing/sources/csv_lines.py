@@ -88,11 +88,18 @@ def missing_columns(lines: DataFrame, required: list[str] = RAW_REQUIRED) -> Dat
 
 
 def check_required(lines: DataFrame, required: list[str] = RAW_REQUIRED) -> None:
-    """Raise naming, per file, the sorted missing columns."""
-    bad = missing_columns(lines, required).orderBy("file_id").limit(100).collect()
-    if bad:
-        detail = "; ".join(f"file {r['file_id']}: {', '.join(r['missing'])}" for r in bad)
-        raise MissingColumnsError(f"missing required columns: {detail}")
+    """Raise if any file lacks required columns.
+
+    The message counts all such files, per set of sorted missing columns, and
+    names the first of each; ``missing_columns`` has a row for every file.
+    """
+    bad = missing_columns(lines, required).groupBy("missing").agg(F.min("file_id").alias("first"), F.count("*").alias("n"))
+    found = bad.orderBy("first").collect()  # as many rows as there are sets of columns that go missing together
+    if found:
+        detail = "; ".join(
+            f"file {r['first']}{f' and {r["n"] - 1} more' if r['n'] > 1 else ''}: {', '.join(r['missing'])}" for r in found
+        )
+        raise MissingColumnsError(f"missing required columns in {sum(r['n'] for r in found)} files: {detail}")
 
 
 def line_counts(lines: DataFrame) -> DataFrame:

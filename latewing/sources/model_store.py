@@ -93,18 +93,23 @@ def save_pipeline(model: PipelineModel, path: str) -> str:
 
 
 def load_first_pipeline(candidates: list[str]) -> tuple[PipelineModel, str]:
-    """Load the first candidate that exists; fail naming all of them otherwise."""
-    errors = []
+    """Load the first candidate that exists; fail naming all of them otherwise.
+
+    A folder that exists but holds no readable model is an error, so a damaged
+    model never gives way to another one unnoticed.
+    """
+    spark = SparkSession.active()
     for path in candidates:
-        try:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
             return PipelineModel.load(path), path
-        except Exception as exc:  # a missing or unreadable folder: try the next one
-            errors.append(f"{path} ({type(exc).__name__})")
     raise ModelNotFoundError("no model found; searched: " + ", ".join(candidates))
 
 
-def write_terms(terms: DataFrame, path: str, mode: str = "append") -> None:
-    terms.select([f.name for f in TERMS_SCHEMA.fields]).write.mode(mode).parquet(path)
+def write_terms(terms: DataFrame, path: str) -> None:
+    """Store models' terms, in place of earlier terms of the same models; other models stay."""
+    writer = terms.select([f.name for f in TERMS_SCHEMA.fields]).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("model_id").parquet(path)
 
 
 def read_terms(spark: SparkSession, path: str) -> DataFrame:

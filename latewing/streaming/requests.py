@@ -102,7 +102,6 @@ def _drift_output_schema(keys: list[str]) -> T.StructType:
 
 _STATE_SCHEMA = T.StructType(
     [
-        T.StructField("last_id", T.LongType()),
         T.StructField("seen", T.LongType()),
         T.StructField("tail", T.ArrayType(T.LongType())),
     ]
@@ -115,15 +114,11 @@ def _window_updater(size: int, keys: list[str]):
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
         if state.exists:
-            last_id, seen, tail = state.get
+            seen, tail = state.get
             tail = list(tail)
         else:
-            last_id, seen, tail = None, 0, []
+            seen, tail = 0, []
         rows = rows.sort_values("request_id", kind="mergesort").drop_duplicates("request_id")
-        if last_id is not None:
-            rows = rows[rows["request_id"] > last_id]
-        if rows.empty:
-            return
         values = np.concatenate([np.asarray(tail, dtype=np.int64), rows["DISTANCE"].to_numpy(dtype=np.int64)])
         csum = np.concatenate([[0], np.cumsum(values)])
         ends = np.arange(len(tail) + 1, len(values) + 1)
@@ -133,7 +128,7 @@ def _window_updater(size: int, keys: list[str]):
         out["pos"] = pos
         out["window_rows"] = np.minimum(pos, size).astype(np.int32)
         out["window_sum"] = csum[ends] - csum[starts]
-        state.update((int(rows["request_id"].iloc[-1]), int(seen + len(rows)), [int(v) for v in values[-(size - 1):]]))
+        state.update((int(seen + len(rows)), [int(v) for v in values[-(size - 1):]]))
         yield out[out_cols]
 
     return update
@@ -143,8 +138,9 @@ def drift_stream(valid: DataFrame, keys: list[str] | None = None, size: int = DR
     """Valid request rows with window_size, window_mean, distance_drift_score and drift_detected.
 
     ``valid`` carries request_id and the nine features. Each key's rows are
-    processed in request_id order; a request_id at or below the highest one
-    already seen for its key is a redelivery and is skipped.
+    processed in request_id order within a micro-batch, after all earlier
+    batches: a request that comes late is scored on arrival. ``valid`` must be
+    free of redeliveries, as ``valid_stream`` is.
     """
     keys = list(keys or [])
     cols = ["request_id", *[k for k in keys if k not in FEATURES], *FEATURES]

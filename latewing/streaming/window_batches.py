@@ -50,16 +50,16 @@ def drift_batch(rows: DataFrame, tail: DataFrame | None, size: int = DRIFT_WINDO
     """Drift of one micro-batch's valid rows given the carried tail; returns (scored rows, new tail).
 
     ``rows`` carries request_id and DISTANCE (plus any other columns, kept).
-    A row at or below the tail's highest request_id is a redelivery and is skipped.
+    The carried rows come before all new ones, so a request that comes late is scored on arrival.
     """
     spark = rows.sparkSession
     tail = tail if tail is not None else spark.createDataFrame([], _TAIL_SCHEMA)
-    bounds = tail.agg(F.max("request_id").alias("last"), F.max("pos").alias("seen")).first()
-    last_id, seen = bounds["last"], bounds["seen"] or 0
-    fresh = rows if last_id is None else rows.where(F.col("request_id") > F.lit(last_id))
-    carried = tail.select("request_id", "DISTANCE", F.lit(True).alias("_carry"))
-    combined = fresh.select("request_id", "DISTANCE", F.lit(False).alias("_carry")).unionByName(carried)
-    rolled = trailing_sum(combined, "request_id", "DISTANCE", size)
+    seen = tail.agg(F.max("pos")).first()[0] or 0
+    lowest = rows.agg(F.min("request_id")).first()[0] or 0
+    before = (F.lit(lowest - seen - 1) + F.col("pos")).alias("_order")
+    carried = tail.select("request_id", "DISTANCE", before, F.lit(True).alias("_carry"))
+    new = rows.select("request_id", "DISTANCE", F.col("request_id").alias("_order"), F.lit(False).alias("_carry"))
+    rolled = trailing_sum(new.unionByName(carried), "_order", "DISTANCE", size)
     n_tail = tail.count()
     rolled = rolled.withColumn("pos", F.col("pos") + F.lit(seen - n_tail)).withColumn(
         "window_rows", F.least(F.col("pos"), F.lit(size)).cast("int")
@@ -69,8 +69,8 @@ def drift_batch(rows: DataFrame, tail: DataFrame | None, size: int = DRIFT_WINDO
         F.col("window_rows").alias("window_size"),
         *D.drift_columns(F.col("window_sum"), F.col("window_rows"), size),
     )
-    out = fresh.join(new_rows, "request_id")
-    new_tail = rolled.select("request_id", "DISTANCE", "pos").orderBy(F.col("request_id").desc()).limit(size - 1)
+    out = rows.join(new_rows, "request_id")
+    new_tail = rolled.select("request_id", "DISTANCE", "pos").orderBy(F.col("pos").desc()).limit(size - 1)
     return out, new_tail
 
 

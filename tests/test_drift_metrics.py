@@ -66,11 +66,13 @@ def test_metrics_vectors(spark):
         df = spark.createDataFrame(list(zip(truth, pred)), "ARRIVAL_DELAYED int, prediction int")
         return ME.binary_metrics(df).first()
 
-    perfect = metrics([0, 1, 1, 0, 1], [0, 1, 1, 0, 1])
+    perfect = metrics([1, 0], [1, 0])
     assert tuple(perfect) == (1.0, 1.0, 1.0, 1.0)
-    m = metrics([1, 0, 1, 1, 0], [1, 0, 0, 1, 1])
-    assert abs(m["accuracy"] - 0.6) < 1e-12 and abs(m["f1"] - 2 / 3) < 1e-12
-    none = metrics([1, 0, 1], [0, 0, 0])
+    # 3 hits, 1 false alarm, 2 misses, 4 rightly on time.
+    m = metrics([1] * 3 + [0] + [1] * 2 + [0] * 4, [1] * 4 + [0] * 6)
+    assert abs(m["accuracy"] - 0.7) < 1e-12 and abs(m["precision"] - 0.75) < 1e-12
+    assert abs(m["recall"] - 0.6) < 1e-12 and abs(m["f1"] - 2 / 3) < 1e-12
+    none = metrics([0, 1, 0, 1], [0] * 4)
     assert none["precision"] == 0.0 and none["recall"] == 0.0 and none["f1"] == 0.0
 
 
@@ -95,3 +97,10 @@ def test_monitor_report_on_empty_input(spark):
     assert r["last_prediction_probability"] is None and r["distance_window_size"] == 0
     assert r["drift_detected"] is False
     assert F is not None
+
+
+def test_far_away_id_leaves_the_windows_even(spark):
+    rows = [(i, 1) for i in range(2000)] + [(10**12, 1)]
+    df = spark.createDataFrame(rows, "request_id long, DISTANCE int")
+    got = trailing_sum(df, "request_id", "DISTANCE", 20, rows_per_bucket=100, block=64)
+    assert sorted(r["pos"] for r in got.collect()) == list(range(1, 2002))

@@ -43,3 +43,16 @@ def test_first_existing_pipeline_is_loaded(spark, tmp_path):
     with pytest.raises(MS.ModelNotFoundError) as err:
         MS.load_first_pipeline([missing, str(tmp_path / "nowhere")])
     assert missing in str(err.value) and "nowhere" in str(err.value)
+
+
+def test_stored_terms_are_replaced_per_model(spark, tmp_path):
+    def terms(model_id, weight):
+        row = {f.name: None for f in MS.TERMS_SCHEMA.fields}
+        row |= {"model_id": model_id, "model_path": "m", "published": False, "term": "intercept", "weight": weight}
+        return spark.createDataFrame([tuple(row.values())], MS.TERMS_SCHEMA)
+
+    path = str(tmp_path / "terms")
+    for model_id, weight in ((1, 0.5), (2, 0.7), (1, 0.9)):
+        MS.write_terms(terms(model_id, weight), path)
+    assert {(r["model_id"], r["weight"]) for r in MS.read_terms(spark, path).collect()} == {(1, 0.9), (2, 0.7)}
+    assert MS.read_terms(spark, path).count() == 2

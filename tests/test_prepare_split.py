@@ -13,21 +13,21 @@ RAW = (
     "ARRIVAL_DELAY double, CANCELLED int, DIVERTED int"
 )
 
-# Six raw flights: three survive (one null delay, one cancelled, one diverted are dropped).
-SIX = [
-    (1, 1, 1, 4, "AA", "JFK", "LAX", 800, 1100, 2475, 5.0, 0, 0),
-    (2, 1, 2, 5, "DL", "LAX", "JFK", 1200, 1500, 2475, 30.0, 0, 0),
-    (3, 1, 3, 6, "UA", "ORD", "ATL", 1500, 1800, 700, None, 0, 0),
-    (4, 1, 4, 7, "WN", "ATL", "ORD", 900, 1200, 700, 10.0, 1, 0),
-    (5, 1, 5, 1, "AA", "JFK", "ORD", 1000, 1300, 800, -5.0, 0, 1),
-    (6, 1, 6, 2, "DL", "LAX", "JFK", 1100, 1400, 2475, 45.0, 0, 0),
+# Flights made up for the test: one row for each reason to drop a flight, between rows that stay.
+MIXED = [
+    (11, 3, 9, 6, "QQ", "BOS", "SEA", 615, 955, 2496, 61.0, 0, 0),
+    (12, 3, 9, 6, "QQ", "SEA", "BOS", 1045, 1920, 2496, None, 1, 0),
+    (13, 7, 30, 2, "VX", "DEN", "PHX", 2210, 2305, 602, -12.0, 0, 0),
+    (14, 7, 30, 2, "VX", "PHX", "DEN", 720, 1010, 602, 18.0, 0, 1),
+    (15, 11, 2, 6, "HA", "HNL", "OGG", 1330, 1409, 100, None, 0, 0),
+    (16, 11, 2, 6, "HA", None, "HNL", 1500, 1540, 100, 3.0, 0, 0),
+    (17, 12, 24, 2, "QQ", "BOS", "DEN", 5, 310, 1754, 16.0, 0, 0),
 ]
 
 
-def test_six_flights_become_three(spark):
-    df = P.labelled_rows(spark.createDataFrame(SIX, RAW))
-    got = {r["row_id"]: r[TARGET] for r in df.collect()}
-    assert got == {1: 0, 2: 1, 6: 1}
+def test_unusable_flights_are_dropped(spark):
+    df = P.labelled_rows(spark.createDataFrame(MIXED, RAW))
+    assert {r["row_id"]: r[TARGET] for r in df.collect()} == {11: 1, 13: 0, 17: 1}
 
 
 def test_label_boundary_and_nan(spark):
@@ -45,11 +45,11 @@ def test_label_boundary_and_nan(spark):
 
 
 def test_limit_comes_before_filter(spark):
-    df = spark.createDataFrame(SIX, RAW)
-    head = P.labelled_rows(P.head_lines(df, 4))
-    assert sorted(r["row_id"] for r in head.collect()) == [1, 2]
-    assert P.head_lines(df, None).count() == 6
-    assert P.head_lines(df, 100).count() == 6
+    df = spark.createDataFrame(MIXED, RAW)
+    head = P.labelled_rows(P.head_lines(df, 5))
+    assert sorted(r["row_id"] for r in head.collect()) == [11, 13]
+    assert P.head_lines(df, None).count() == len(MIXED)
+    assert P.head_lines(df, 100).count() == len(MIXED)
 
 
 def test_nth_smallest_across_buckets(spark):

@@ -103,3 +103,13 @@ def test_distributed_global_drift_equals_batch(spark, tmp_path):
     want = D.with_drift(V.valid_features(V.check_requests(batch)))
     cols = ["request_id", "window_size", "window_mean", "drift_detected"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_late_request_is_scored_on_arrival(spark):
+    from latewing.streaming.window_batches import drift_batch
+
+    rows = lambda *ids: spark.createDataFrame([(i, 100 * i) for i in ids], "request_id long, DISTANCE int")
+    _, tail = drift_batch(rows(1, 2, 4), None, size=3)
+    out, _ = drift_batch(rows(3, 5), tail, size=3)
+    # The window of request 3 holds 2, 4 and 3; that of 5 holds 4, 3 and 5.
+    assert {r["request_id"]: r["window_mean"] for r in out.collect()} == {3: 300.0, 5: 400.0}
