@@ -102,8 +102,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         "n_chars",
         F.lower(F.hex("sha256")).alias("edited_sha256"),
-        F.array_join("fingerprint", "").alias("fingerprint"),
-        F.array_join("edited_fingerprint", "").alias("edited_fingerprint"),
+        "fingerprint",
+        "edited_fingerprint",
         imatch.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         imatch.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )

@@ -59,24 +59,25 @@ def _subset_hashes(found: Column, sparsity: int, subsets: int) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of the subsets with terms in either text that have the same hash in both; 1 for equal fingerprints."""
     none = F.lit("-" * HASH_DIGITS)
-    same = F.zip_with(a, b, lambda x, y: F.when((x != none) | (y != none), x == y))
+    hashes = lambda print_: F.regexp_extract_all(print_, F.lit(f".{{{HASH_DIGITS}}}"), F.lit(0))
+    same = F.zip_with(hashes(a), hashes(b), lambda x, y: F.when((x != none) | (y != none), x == y))
     return F.when(a == b, 1.0).otherwise(F.size(F.filter(same, lambda s: s)) / F.greatest(F.size(F.array_compact(same)), F.lit(1)))
 
 
 def _fingerprint(number: int) -> Column:
-    """One hash for each subset. With few terms in them, a hash of all words takes the first place."""
+    """One hash for each subset, side by side. With few terms in them, a hash of all words takes the first place."""
     hashes = F.concat(*[_subset_hashes(F.col(f"terms_{number}_{s}"), s, n) for s, n in SUBSETS])
     every = F.right(F.lpad(F.lower(F.hex(f"every_{number}")), 16, "0"), F.lit(HASH_DIGITS))
     found = sum((F.size(f"terms_{number}_{s}") for s, _ in SUBSETS), F.lit(0))
     few = (found < FEW_TERMS) & F.col(f"every_{number}").isNotNull()
-    return F.transform(hashes, lambda own, at: F.when(few & (at == 0), every).otherwise(own))
+    return F.array_join(F.transform(hashes, lambda own, at: F.when(few & (at == 0), every).otherwise(own)), "")
 
 
 def fingerprints(
     texts: DataFrame, corpus: DataFrame, text_cols: dict[str, str], corpus_text_col: str = "text",
     least_share: float = 0.0002, most_share: float = 0.05,
 ) -> DataFrame:
-    """``texts`` with a fingerprint, an array of hashes, for each entry ``text column: new column`` in place of the text.
+    """``texts`` with a fingerprint, hashes side by side, for each entry ``text column: new column`` in place of the text.
 
     The lexicon comes from all of ``corpus``. A text with few such terms
     also has a hash of all its words, so short texts differ too; texts without words,
