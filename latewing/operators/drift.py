@@ -58,13 +58,21 @@ def with_drift(
     order_col: str = "request_id",
     size: int = DRIFT_WINDOW,
 ) -> DataFrame:
-    """Add ``window_size``, ``window_mean``, ``distance_drift_score`` and ``drift_detected``."""
-    rolled = trailing_sum(valid, order_col, "DISTANCE", size, keys)
-    return rolled.select(
-        *[c for c in valid.columns],
+    """Add ``window_size``, ``window_mean``, ``distance_drift_score`` and ``drift_detected``.
+
+    ``order_col`` is unique. Only it, the keys and the distance go through the
+    window; other columns are joined again afterwards. ``valid`` is read
+    several times, so pass stored rows.
+    """
+    needed = list(dict.fromkeys([order_col, "DISTANCE", *(keys or [])]))
+    rolled = trailing_sum(valid.select(*needed), order_col, "DISTANCE", size, keys).select(
+        *needed,
         F.col("window_rows").alias("window_size"),
         *drift_columns(F.col("window_sum"), F.col("window_rows"), size),
     )
+    if set(valid.columns) <= set(needed):
+        return rolled
+    return valid.join(rolled.drop(*[c for c in needed if c != order_col]), order_col)
 
 
 def with_keyed_drift(valid: DataFrame, size: int = DRIFT_WINDOW) -> DataFrame:

@@ -94,20 +94,28 @@ def counter_aggs() -> list:
 
 def gauge_aggs() -> list:
     scored = F.col("status") == "scored"
-    last = F.max_by(
-        F.struct("probability", "window_mean", "distance_drift_score", "drift_detected"),
-        F.when(scored, F.col("request_id")),
-    )
+    last = F.struct("request_id", "probability", "window_mean", "distance_drift_score", "drift_detected")
     return [
-        last.alias("_last"),
+        F.max_by(last, F.when(scored, F.col("request_id"))).alias("_last"),
         F.count_if(scored).alias("_n_scored"),
     ]
 
 
-def report(outcome_rows: DataFrame) -> DataFrame:
-    """One row with the six counters and the six gauges; empty input gives zeros and nulls."""
-    agg = outcome_rows.agg(*counter_aggs(), *gauge_aggs())
-    return agg.select(
+def totals(outcome_rows: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """One row of counts and the last scored request, added to the row ``before`` of earlier requests."""
+    now = outcome_rows.agg(*counter_aggs(), *gauge_aggs())
+    if before is None:
+        return now
+    return now.unionByName(before).agg(
+        *[F.sum(c).alias(c) for c in COUNTERS],
+        F.max_by("_last", "_last.request_id").alias("_last"),
+        F.sum("_n_scored").alias("_n_scored"),
+    )
+
+
+def report_of(total: DataFrame) -> DataFrame:
+    """The six counters and the six gauges of a row of ``totals``."""
+    return total.select(
         *[F.col(c).cast("long").alias(c) for c in COUNTERS],
         F.col("_last.probability").alias("last_prediction_probability"),
         F.lit(None).cast("double").alias("last_latency_ms"),
@@ -118,6 +126,11 @@ def report(outcome_rows: DataFrame) -> DataFrame:
     )
 
 
+def report(outcome_rows: DataFrame) -> DataFrame:
+    """One row with the six counters and the six gauges; empty input gives zeros and nulls."""
+    return report_of(totals(outcome_rows))
+
+
 def counters(outcome_rows: DataFrame) -> DataFrame:
     return report(outcome_rows).select(*COUNTERS)
 

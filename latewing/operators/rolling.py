@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewing.functions.ranges import range_of
-from latewing.session import checkpoint_root
 
 # Bucket tables above this many rows are joined with a shuffle instead of a broadcast.
 BROADCAST_ROWS_LIMIT = 2_000_000
@@ -43,13 +42,10 @@ def trailing_sum(
     ``window_sum`` sums ``value_col`` over the last ``size`` rows of the key
     up to and including the current one; ``window_rows`` is how many rows that
     frame holds (``least(pos, size)``). ``order_col`` must be unique within a key.
+    ``df`` is read three times (bounds, bucket counts, rows), so pass stored rows.
     """
     keys = list(keys or [])
     block = max(block, size)
-    # The input is read three times (bounds, bucket counts, rows): materialise it once
-    # in the shared checkpoint folder instead of recomputing its lineage each time.
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
     stats = df.agg(F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return (
@@ -69,11 +65,14 @@ def trailing_sum(
     if offsets.count() <= BROADCAST_ROWS_LIMIT:
         offsets = F.broadcast(offsets)
 
+    # Null keys are a key of their own.
+    offsets = offsets.withColumnsRenamed({k: f"_of_{k}" for k in [*keys, "_bucket"]})
+    same_bucket = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in [*keys, "_bucket"]]
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
     positioned = (
-        with_bucket.join(offsets, keys + ["_bucket"])
+        with_bucket.join(offsets, same_bucket)
         .withColumn("pos", F.col("_offset") + F.row_number().over(in_bucket))
-        .drop("_offset", "_bucket")
+        .drop("_offset", "_bucket", *[f"_of_{k}" for k in [*keys, "_bucket"]])
     )
 
     # Each row belongs to block (pos-1) div block; the last size-1 rows of a block are also copied forward.

@@ -24,7 +24,7 @@ from latewing.operators.scoring import load_term_model, score
 from latewing.operators import training as TR
 from latewing.plans import jobs as JB
 from latewing.plans.scoring import run_scoring, score_requests_job
-from latewing.session import work_dir
+from latewing.session import checkpoint_root, work_dir
 from latewing.schema import CATEGORICAL, CODE_FIELDS, INT_FIELDS, TARGET, TIME_FIELDS
 from latewing.sources import csv_files as CF
 from latewing.sources import csv_lines as CL
@@ -237,19 +237,29 @@ def anomaly_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return pa.select(F.explode("anomaly_reasons").alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("requests"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows, written once to the shared checkpoint folder for operators that read them several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def _distances(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    return _stored(request_to_features(spark, base_dir).select("request_id", "DISTANCE", *columns))
+
+
 def rolling_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean distance of the last 20 valid requests."""
-    return D.with_drift(request_to_features(spark, base_dir)).select("request_id", "window_size", "window_mean")
+    return D.with_drift(_distances(spark, base_dir)).select("request_id", "window_size", "window_mean")
 
 
 def drift_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drift score and flag of each valid request."""
-    return D.with_drift(request_to_features(spark, base_dir)).select("request_id", "distance_drift_score", "drift_detected")
+    return D.with_drift(_distances(spark, base_dir)).select("request_id", "distance_drift_score", "drift_detected")
 
 
 def keyed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drift kept per normalised origin airport."""
-    return D.with_keyed_drift(request_to_features(spark, base_dir)).select(
+    return D.with_keyed_drift(_distances(spark, base_dir, "ORIGIN_AIRPORT")).select(
         "request_id", F.col("ORIGIN_AIRPORT").alias("origin_airport"), "window_mean", "distance_drift_score", "drift_detected"
     )
 
@@ -258,7 +268,7 @@ def drift_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drift kept per request channel, as stored."""
     channels = TB.prediction_requests(spark, base_dir).select("request_id", "channel").dropDuplicates(["request_id"])
     valid = request_to_features(spark, base_dir).select("request_id", "DISTANCE").join(channels, "request_id")
-    return D.with_drift(valid, ["channel"]).select(
+    return D.with_drift(_stored(valid), ["channel"]).select(
         "request_id", "channel", "window_mean", "distance_drift_score", "drift_detected"
     )
 

@@ -95,7 +95,7 @@ def score_requests_job(
     paths = {"scored": f"{out_dir}/scored", "quarantine": f"{out_dir}/quarantine"}
     try:
         run.rejected.write.mode("overwrite").parquet(paths["quarantine"])
-        detail = run.detail.checkpoint(eager=True)
+        detail = run.detail.checkpoint() if events else run.detail
         scored_columns(detail, run.model.model_path, extra=("window_mean",)).write.mode("overwrite").parquet(
             paths["scored"]
         )

@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files go when no DataFrame needs them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (de-duplication keys, drift windows) lives on local disk
     # under RocksDB instead of executor heaps, and is checkpointed incrementally.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -2,8 +2,8 @@
 
 Every query has its own checkpoint folder (progress, de-duplication and
 window state). Append sinks use Spark's file sink, whose commit log makes
-replays after a failure or restart write nothing twice. The running
-counters use complete mode and rewrite one small table per micro-batch.
+replays after a failure or restart write nothing twice. The scoring job
+writes each micro-batch to folders of its own, which a replay rewrites.
 """
 
 from __future__ import annotations
@@ -12,14 +12,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latewing.operators import drift as D
 from latewing.operators import monitoring as MO
-from latewing.operators.scoring import TermModel, load_term_model
+from latewing.operators import validation as V
+from latewing.operators.scoring import load_term_model, score
 from latewing.plans.scoring import scored_columns
-from latewing.schema import ERROR_TYPE, SCORED_SCHEMA
 from latewing.streaming import requests as R
+from latewing.streaming.window_batches import batch_folder, continue_drift
 
 
 @contextmanager
@@ -55,17 +57,13 @@ def start_append(
 
 @dataclass
 class ScoringSinks:
-    """Output folders of a scoring stream and the root of its checkpoints."""
+    """Output folders of a scoring stream and its checkpoint folder; each micro-batch has a folder in each."""
 
     scored: str
     quarantine: str
     events: str
-    checkpoints: str
-
-
-def scored_sink_rows(detail: DataFrame, model: TermModel) -> DataFrame:
-    """Response columns plus ``window_mean``, kept so gauges can be rebuilt from the sink."""
-    return scored_columns(detail, model.model_path, extra=("window_mean",))
+    totals: str
+    checkpoint: str
 
 
 def start_scoring(
@@ -76,56 +74,43 @@ def start_scoring(
     watermark: str | None = None,
     events: bool = True,
     partitions: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the scoring, quarantine and (optionally) event queries.
+) -> StreamingQuery:
+    """Score requests as they arrive; fails before starting when no model exists.
 
-    Fails before starting anything when no model exists.
+    Every micro-batch is checked and de-duplicated once, then written as scored
+    rows (with ``window_mean``), rejected requests, running totals and, if
+    asked, events. A micro-batch that is replayed after a failure rewrites its
+    own folders, so nothing counts twice.
     """
     model = load_term_model(terms)
-    detail = R.scored_detail_stream(stream, model, keys, watermark)
-    queries = [
-        start_append(scored_sink_rows(detail, model), sinks.scored, f"{sinks.checkpoints}/scored", partitions=partitions),
-        start_append(
-            R.quarantine_stream(stream, watermark), sinks.quarantine, f"{sinks.checkpoints}/quarantine", partitions=partitions
-        ),
-    ]
-    if events:
-        queries.append(
-            start_append(
-                R.event_stream(stream, model),
-                sinks.events,
-                f"{sinks.checkpoints}/events",
-                fmt="json",
-                partitions=partitions,
-                ignoreNullFields="false",
-            )
-        )
-    return queries
-
-
-SCORED_SINK_SCHEMA = T.StructType([*SCORED_SCHEMA.fields, T.StructField("window_mean", T.DoubleType())])
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("errors", ERROR_TYPE),
-    ]
-)
-
-
-def start_counters(spark: SparkSession, sinks: ScoringSinks, table: str, partitions: int | None = None) -> StreamingQuery:
-    """Keep counters and gauges over the scored and quarantine sinks, rewriting ``table`` each micro-batch."""
-    scored = spark.readStream.schema(SCORED_SINK_SCHEMA).parquet(sinks.scored)
-    rejected = spark.readStream.schema(QUARANTINE_SCHEMA).parquet(sinks.quarantine)
-    running = R.counter_stream(MO.outcomes(scored, rejected))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        R.counters_row(batch).coalesce(1).write.mode("overwrite").parquet(table)
-
-    writer = (
-        running.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{sinks.checkpoints}/counters")
-        .foreachBatch(publish)
-    )
-    with state_partitions(spark, partitions):
-        return writer.start()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        valid = D.with_anomalies(V.valid_features(batch))
+        drifted = continue_drift(valid, batch_id, f"{sinks.checkpoint}/drift_tail", keys)
+        detail = score(drifted, model).withColumn("delay_risk", F.col("prediction")).persist()
+        rejected = V.quarantined(batch)
+        before = spark.read.parquet(batch_folder(sinks.totals, batch_id - 1)) if batch_id else None
+        outputs = {
+            sinks.scored: scored_columns(detail, model.model_path, extra=("window_mean",)),
+            sinks.quarantine: rejected,
+            sinks.totals: MO.totals(MO.outcomes(detail, rejected), before),
+        }
+        try:
+            for path, rows in outputs.items():
+                rows.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+            if events:
+                MO.write_events_json(MO.events(detail, rejected), batch_folder(sinks.events, batch_id))
+        finally:
+            detail.unpersist()
+            batch.unpersist()
+
+    writer = R.checked_stream(stream, watermark).writeStream.option("checkpointLocation", sinks.checkpoint)
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.foreachBatch(process).start()
+
+
+def running_report(spark: SparkSession, sinks: ScoringSinks) -> DataFrame:
+    """Counters and gauges over all requests of the stream so far, in one row."""
+    return MO.report_of(spark.read.parquet(sinks.totals).orderBy(F.desc("batch_id")).limit(1))

@@ -22,21 +22,10 @@ sit above the streaming de-duplication and are not inlined into the checks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from latewing.operators import drift as D
-from latewing.operators import monitoring as MO
 from latewing.operators import validation as V
-from latewing.operators.scoring import TermModel, score
-from latewing.plans.scoring import scored_columns
-from latewing.schema import DRIFT_WINDOW, FEATURES
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -85,126 +74,5 @@ def quarantine_stream(stream: DataFrame, watermark: str | None = None) -> DataFr
     return V.quarantined(checked_stream(stream, watermark))
 
 
-def _drift_output_schema(keys: list[str]) -> T.StructType:
-    fields = [T.StructField("request_id", T.LongType())]
-    fields += [T.StructField(k, T.StringType()) for k in keys if k not in FEATURES]
-    fields += [
-        T.StructField(c, T.StringType() if c in ("AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT") else T.IntegerType())
-        for c in FEATURES
-    ]
-    fields += [
-        T.StructField("pos", T.LongType()),
-        T.StructField("window_rows", T.IntegerType()),
-        T.StructField("window_sum", T.LongType()),
-    ]
-    return T.StructType(fields)
-
-
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("seen", T.LongType()),
-        T.StructField("tail", T.ArrayType(T.LongType())),
-    ]
-)
-
-
-def _window_updater(size: int, keys: list[str]):
-    out_cols = [f.name for f in _drift_output_schema(keys).fields]
-
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            seen, tail = state.get
-            tail = list(tail)
-        else:
-            seen, tail = 0, []
-        rows = rows.sort_values("request_id", kind="mergesort").drop_duplicates("request_id")
-        values = np.concatenate([np.asarray(tail, dtype=np.int64), rows["DISTANCE"].to_numpy(dtype=np.int64)])
-        csum = np.concatenate([[0], np.cumsum(values)])
-        ends = np.arange(len(tail) + 1, len(values) + 1)
-        starts = np.maximum(ends - size, 0)
-        pos = seen + np.arange(1, len(rows) + 1)
-        out = rows.copy()
-        out["pos"] = pos
-        out["window_rows"] = np.minimum(pos, size).astype(np.int32)
-        out["window_sum"] = csum[ends] - csum[starts]
-        state.update((int(seen + len(rows)), [int(v) for v in values[-(size - 1):]]))
-        yield out[out_cols]
-
-    return update
-
-
-def drift_stream(valid: DataFrame, keys: list[str] | None = None, size: int = DRIFT_WINDOW) -> DataFrame:
-    """Valid request rows with window_size, window_mean, distance_drift_score and drift_detected.
-
-    ``valid`` carries request_id and the nine features. Each key's rows are
-    processed in request_id order within a micro-batch, after all earlier
-    batches: a request that comes late is scored on arrival. ``valid`` must be
-    free of redeliveries, as ``valid_stream`` is.
-    """
-    keys = list(keys or [])
-    cols = ["request_id", *[k for k in keys if k not in FEATURES], *FEATURES]
-    grouped = valid.select(*cols)
-    if keys:
-        grouped = grouped.groupBy(*keys)
-    else:
-        grouped = grouped.withColumn("_all", F.lit(0)).groupBy("_all")
-    rolled = grouped.applyInPandasWithState(
-        _window_updater(size, keys),
-        outputStructType=_drift_output_schema(keys),
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return rolled.select(
-        *cols,
-        F.col("window_rows").alias("window_size"),
-        *D.drift_columns(F.col("window_sum"), F.col("window_rows"), size),
-    )
-
-
 def valid_stream(stream: DataFrame, watermark: str | None = None) -> DataFrame:
     return V.valid_features(checked_stream(stream, watermark))
-
-
-def scored_detail_stream(
-    stream: DataFrame, model: TermModel, keys: list[str] | None = None, watermark: str | None = None
-) -> DataFrame:
-    """Valid requests with anomalies, drift, probability and prediction."""
-    drifted = drift_stream(valid_stream(stream, watermark), keys)
-    return score(D.with_anomalies(drifted), model)
-
-
-def scored_stream(stream: DataFrame, model: TermModel, keys: list[str] | None = None) -> DataFrame:
-    """Response columns of scored requests."""
-    return scored_columns(scored_detail_stream(stream, model, keys), model.model_path)
-
-
-def event_stream(stream: DataFrame, model: TermModel) -> DataFrame:
-    """Monitoring events of scored and rejected requests."""
-    detail = scored_detail_stream(stream, model).withColumn("delay_risk", F.col("prediction"))
-    return MO.scoring_events(detail).unionByName(MO.validation_events(quarantine_stream(stream)))
-
-
-def outcome_stream(scored: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Status rows from a scored-output stream (with window_mean) and a quarantine stream."""
-    return MO.outcomes(scored, rejected)
-
-
-def counter_stream(outcomes: DataFrame) -> DataFrame:
-    """Running counters and gauges (one row, complete output mode)."""
-    agg = outcomes.groupBy().agg(*MO.counter_aggs(), *MO.gauge_aggs())
-    return agg
-
-
-def counters_row(agg: DataFrame) -> DataFrame:
-    """Shape a running aggregate into the report row."""
-    return agg.select(
-        *[F.col(c).cast("long").alias(c) for c in MO.COUNTERS],
-        F.col("_last.probability").alias("last_prediction_probability"),
-        F.lit(None).cast("double").alias("last_latency_ms"),
-        F.least(F.col("_n_scored"), F.lit(DRIFT_WINDOW)).cast("int").alias("distance_window_size"),
-        F.col("_last.window_mean").alias("distance_window_mean"),
-        F.col("_last.distance_drift_score").alias("distance_drift_score"),
-        F.coalesce(F.col("_last.drift_detected"), F.lit(False)).alias("drift_detected"),
-    )

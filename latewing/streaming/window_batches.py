@@ -1,18 +1,16 @@
-"""Global rolling drift over a stream, computed distributed within each micro-batch.
-
-``applyInPandasWithState`` with one global key gives a micro-batch's rows to
-one task. This alternative keeps the window on the cluster: each micro-batch
-(already de-duplicated and validated) is joined with the tail carried from
-the previous micro-batches - the last ``size - 1`` distances, the number of
-rows seen and the highest request_id - and the batch trailing-window operator
-(``operators.rolling``) runs over both. Outputs and the new tail are written
-per batch id, so a replayed micro-batch rewrites the same files and reads the
-same earlier tail: exactly once without a state store.
+"""Rolling drift over a stream, computed on the whole cluster within each micro-batch.
+
+Each micro-batch (already de-duplicated and validated) is joined with the tail
+carried from the one before - the last ``size - 1`` distances of each key - and
+the batch trailing-window operator (``operators.rolling``) runs over both.
+Outputs and tails are written per batch id, so a replayed micro-batch rewrites
+its own folder and reads the same earlier tail: exactly once, with no task that
+holds a whole key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,71 +18,58 @@ from latewing.operators import drift as D
 from latewing.operators.rolling import trailing_sum
 from latewing.schema import DRIFT_WINDOW
 
-_TAIL_SCHEMA = "request_id long, DISTANCE int, pos long"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _latest_tail(spark: SparkSession, tails: str, batch_id: int) -> DataFrame | None:
-    """The tail written by the latest micro-batch before ``batch_id``."""
-    fs, root = _fs(spark, tails)
-    if not fs.exists(root):
-        return None
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            b = int(name.split("=", 1)[1])
-            if b < batch_id:
-                done.append(b)
-    if not done:
-        return None
-    return spark.read.schema(_TAIL_SCHEMA).parquet(f"{tails}/batch_id={max(done)}")
-
 
-def drift_batch(rows: DataFrame, tail: DataFrame | None, size: int = DRIFT_WINDOW) -> tuple[DataFrame, DataFrame]:
-    """Drift of one micro-batch's valid rows given the carried tail; returns (scored rows, new tail).
+def drift_batch(
+    valid: DataFrame, tail: DataFrame | None, keys: list[str] | None = None, size: int = DRIFT_WINDOW
+) -> tuple[DataFrame, DataFrame]:
+    """Drift of one micro-batch's valid rows given the carried tail; returns (rows with drift, new tail).
 
-    ``rows`` carries request_id and DISTANCE (plus any other columns, kept).
-    The carried rows come before all new ones, so a request that comes late is scored on arrival.
+    ``valid`` holds request_id, DISTANCE, the keys and any other columns, which
+    are kept. A tail holds the keys, DISTANCE and ``ago``, 1 for a key's last
+    row. Carried rows come before all new ones, so a request that comes late is
+    scored on arrival.
     """
-    spark = rows.sparkSession
-    tail = tail if tail is not None else spark.createDataFrame([], _TAIL_SCHEMA)
-    seen = tail.agg(F.max("pos")).first()[0] or 0
-    lowest = rows.agg(F.min("request_id")).first()[0] or 0
-    before = (F.lit(lowest - seen - 1) + F.col("pos")).alias("_order")
-    carried = tail.select("request_id", "DISTANCE", before, F.lit(True).alias("_carry"))
-    new = rows.select("request_id", "DISTANCE", F.col("request_id").alias("_order"), F.lit(False).alias("_carry"))
-    rolled = trailing_sum(new.unionByName(carried), "_order", "DISTANCE", size)
-    n_tail = tail.count()
-    rolled = rolled.withColumn("pos", F.col("pos") + F.lit(seen - n_tail)).withColumn(
-        "window_rows", F.least(F.col("pos"), F.lit(size)).cast("int")
-    )
-    new_rows = rolled.where(~F.col("_carry")).select(
+    keys = list(keys or [])
+    rows = valid.select("request_id", "DISTANCE", *keys, F.col("request_id").alias("_order"))
+    if tail is not None:
+        first = valid.agg(F.min("request_id")).first()[0] or 0
+        carried = tail.select("DISTANCE", *keys, (F.lit(first) - F.col("ago")).alias("_order"))
+        rows = rows.unionByName(carried, allowMissingColumns=True)
+    rolled = trailing_sum(rows, "_order", "DISTANCE", size, keys).where(F.col("request_id").isNotNull())
+    drift = rolled.select(
         "request_id",
         F.col("window_rows").alias("window_size"),
         *D.drift_columns(F.col("window_sum"), F.col("window_rows"), size),
     )
-    out = rows.join(new_rows, "request_id")
-    new_tail = rolled.select("request_id", "DISTANCE", "pos").orderBy(F.col("pos").desc()).limit(size - 1)
-    return out, new_tail
+    latest = Window.partitionBy(*keys).orderBy(F.col("_order").desc())
+    new_tail = rows.withColumn("ago", F.row_number().over(latest)).where(F.col("ago") < size)
+    return valid.join(drift, "request_id"), new_tail.select("DISTANCE", *keys, "ago")
+
+
+def batch_folder(path: str, batch_id: int) -> str:
+    return f"{path}/batch_id={batch_id}"
+
+
+def continue_drift(
+    valid: DataFrame, batch_id: int, tails: str, keys: list[str] | None = None, size: int = DRIFT_WINDOW
+) -> DataFrame:
+    """Drift of micro-batch ``batch_id`` after the tail of the one before; stores its own tail in ``tails``."""
+    earlier = valid.sparkSession.read.parquet(batch_folder(tails, batch_id - 1)) if batch_id else None
+    drifted, tail = drift_batch(valid, earlier, keys, size)
+    tail.write.mode("overwrite").parquet(batch_folder(tails, batch_id))
+    return drifted
 
 
-def start_drift_batches(valid: DataFrame, out: str, checkpoint: str, size: int = DRIFT_WINDOW) -> StreamingQuery:
-    """Run ``drift_batch`` on every micro-batch of a de-duplicated stream of valid requests."""
-    tails = f"{checkpoint}/drift_tail"
+def start_drift_batches(
+    valid: DataFrame, out: str, checkpoint: str, keys: list[str] | None = None, size: int = DRIFT_WINDOW
+) -> StreamingQuery:
+    """Write the drift of every request of a de-duplicated stream of valid requests to ``out``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
+        batch.persist()
         try:
-            scored, new_tail = drift_batch(batch, _latest_tail(spark, tails, batch_id), size)
-            scored.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-            new_tail.write.mode("overwrite").parquet(f"{tails}/batch_id={batch_id}")
+            drifted = continue_drift(batch, batch_id, f"{checkpoint}/drift_tail", keys, size)
+            drifted.write.mode("overwrite").parquet(batch_folder(out, batch_id))
         finally:
             batch.unpersist()
 

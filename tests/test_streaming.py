@@ -3,10 +3,16 @@
 import json
 import random
 
+import pytest
+
 from latewing.operators import drift as D
+from latewing.operators import monitoring as MO
 from latewing.operators import validation as V
+from latewing.plans.scoring import run_scoring
+from latewing.sources import tables as TB
 from latewing.streaming import jobs as SJ
 from latewing.streaming import requests as R
+from latewing.streaming.window_batches import drift_batch, start_drift_batches
 
 
 def _bodies(n, seed=11):
@@ -37,77 +43,58 @@ def _write(spark, rows, path):
     df.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def _run(spark, tmp_path, build):
+def _run(spark, tmp_path, start):
+    """Two deliveries with a restart between them; returns the requests as a batch table."""
     rows = _bodies(300)
     staged = tmp_path / "staged"
-    # Two deliveries; the second repeats five requests of the first (redeliveries).
+    # The second repeats five requests of the first (redeliveries).
     _write(spark, rows[:150], str(staged / "a"))
     _write(spark, rows[150:] + rows[10:15], str(staged / "b"))
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     for part in ("a", "b"):
         for f in (staged / part).glob("*.parquet"):
             f.rename(inbox / f"{part}-{f.name}")
-        stream = R.read_request_stream(spark, str(inbox), max_files_per_trigger=1)
-        q = SJ.start_append(build(stream), out, ckpt, partitions=4)
+        with SJ.state_partitions(spark, 4):
+            q = start(R.read_request_stream(spark, str(inbox), max_files_per_trigger=1))
         q.processAllAvailable()
         q.stop()
-    batch = spark.createDataFrame([(i, None, b) for i, b in rows], "request_id long, received_at timestamp, body string")
-    return spark.read.parquet(out), batch
-
+    return spark.createDataFrame([(i, None, b) for i, b in rows], "request_id long, received_at timestamp, body string")
 
-def test_global_drift_stream_equals_batch(spark, tmp_path):
-    got, batch = _run(spark, tmp_path, lambda s: R.drift_stream(R.valid_stream(s)))
-    want = D.with_drift(V.valid_features(V.check_requests(batch)))
-    cols = ["request_id", "window_size", "window_mean", "drift_detected"]
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
-
-def test_keyed_drift_stream_equals_batch(spark, tmp_path):
-    def build(s):
-        return R.drift_stream(R.valid_stream(s), keys=["ORIGIN_AIRPORT"])
-
-    got, batch = _run(spark, tmp_path, build)
-    want = D.with_keyed_drift(V.valid_features(V.check_requests(batch)))
-    cols = ["request_id", "ORIGIN_AIRPORT", "window_mean", "drift_detected"]
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+@pytest.mark.parametrize("keys", [None, ["ORIGIN_AIRPORT"]])
+def test_drift_stream_equals_batch(spark, tmp_path, keys):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    batch = _run(spark, tmp_path, lambda s: start_drift_batches(R.valid_stream(s), out, ckpt, keys))
+    want = D.with_drift(V.valid_features(V.check_requests(batch)), keys)
+    cols = ["request_id", "ORIGIN_AIRPORT", "window_size", "window_mean", "drift_detected"]
+    assert sorted(spark.read.parquet(out).select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_scoring_stream_equals_batch(spark, tmp_path, sf0001):
+    terms = TB.model_terms(spark, sf0001)
+    sinks = SJ.ScoringSinks(*[str(tmp_path / name) for name in ("scored", "rejected", "events", "totals", "ckpt")])
+    batch = _run(spark, tmp_path, lambda s: SJ.start_scoring(s, terms, sinks))
+    want = run_scoring(batch, terms)
+    pairs = [
+        (spark.read.parquet(sinks.scored), want.scored),
+        (spark.read.parquet(sinks.quarantine), want.rejected),
+        (spark.read.schema(MO.EVENT_SCHEMA).json(sinks.events), want.events()),
+        (SJ.running_report(spark, sinks), MO.report(want.outcomes())),
+    ]
+    for got, expected in pairs:
+        rows = got.select(*expected.columns)
+        assert sorted(map(repr, rows.collect())) == sorted(map(repr, expected.collect()))
 
 
 def test_quarantine_stream_equals_batch(spark, tmp_path):
-    got, batch = _run(spark, tmp_path, R.quarantine_stream)
-    want = V.quarantined(V.check_requests(batch))
-    assert sorted(got.select("request_id", "errors").collect()) == sorted(want.select("request_id", "errors").collect())
-    assert got.count() == got.select("request_id").distinct().count()
-
-
-def test_distributed_global_drift_equals_batch(spark, tmp_path):
-    from latewing.streaming.window_batches import start_drift_batches
-
-    rows = _bodies(300)
-    staged = tmp_path / "staged"
-    _write(spark, rows[:150], str(staged / "a"))
-    _write(spark, rows[150:] + rows[10:15], str(staged / "b"))
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    for part in ("a", "b"):
-        for f in (staged / part).glob("*.parquet"):
-            f.rename(inbox / f"{part}-{f.name}")
-        stream = R.read_request_stream(spark, str(inbox), max_files_per_trigger=1)
-        q = start_drift_batches(R.valid_stream(stream), out, ckpt)
-        q.processAllAvailable()
-        q.stop()
-    got = spark.read.parquet(out)
-    batch = spark.createDataFrame([(i, None, b) for i, b in rows], "request_id long, received_at timestamp, body string")
-    want = D.with_drift(V.valid_features(V.check_requests(batch)))
-    cols = ["request_id", "window_size", "window_mean", "drift_detected"]
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    batch = _run(spark, tmp_path, lambda s: SJ.start_append(R.quarantine_stream(s), out, ckpt))
+    want = V.quarantined(V.check_requests(batch)).select("request_id", "errors")
+    assert sorted(spark.read.parquet(out).select("request_id", "errors").collect()) == sorted(want.collect())
 
 
 def test_late_request_is_scored_on_arrival(spark):
-    from latewing.streaming.window_batches import drift_batch
-
     rows = lambda *ids: spark.createDataFrame([(i, 100 * i) for i in ids], "request_id long, DISTANCE int")
     _, tail = drift_batch(rows(1, 2, 4), None, size=3)
     out, _ = drift_batch(rows(3, 5), tail, size=3)
