@@ -3,14 +3,14 @@
 The body is parsed once into a VARIANT (``try_parse_json``; malformed text
 gives null) and each field's value is extracted once. A field's JSON type
 comes from ``schema_of_variant``; since the variant stores ``6.0`` as the
-exact decimal 6, the literal text (``get_json_object``) is consulted for
-zero-scale decimals only, to tell an integer literal from a number with a
-fraction.
+exact decimal 6 and keeps integers as integer types, the literal text
+(``get_json_object``) is consulted only beyond 64 bits, to tell an integer
+literal from another number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 JSON_TYPES = ("absent", "null", "boolean", "integer", "number", "string", "array", "object")
@@ -20,6 +20,11 @@ _INTEGER_LITERAL = r"\A-?[0-9]+\z"
 _NUMBER_TEXT = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a key, the last value counting, instead of rejecting them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parsed_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
@@ -44,12 +49,13 @@ def json_type(body: Column, value: Column, vtype: Column, name: str) -> Column:
 
     ``value`` and ``vtype`` are the field's VARIANT and its type name. The
     variant keeps integer literals as integer types and fractions as decimals
-    with a scale; only a zero-scale decimal or a double (``6.0``, or an integer
-    too large for 64 bits) needs the literal text to tell the two apart.
+    with a scale; only for whole numbers too large for 64 bits does the literal
+    text tell the two apart.
     """
     t = vtype
     whole = t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$")
     zero_scale = t.rlike(r"^(DECIMAL\([0-9]+,0\)|FLOAT|DOUBLE)$")
+    large = F.abs(F.try_variant_get(value, "$", "double")) >= F.lit(2.0**63)
     numeric = t.rlike(r"^(DECIMAL|FLOAT|DOUBLE)")
     return (
         F.when(value.isNull(), F.lit("absent"))
@@ -59,7 +65,7 @@ def json_type(body: Column, value: Column, vtype: Column, name: str) -> Column:
         .when(t.startswith("ARRAY"), F.lit("array"))
         .when(t.startswith("OBJECT"), F.lit("object"))
         .when(whole, F.lit("integer"))
-        .when(zero_scale & F.get_json_object(body, f"$.{name}").rlike(_INTEGER_LITERAL), F.lit("integer"))
+        .when(zero_scale & large & F.get_json_object(body, f"$.{name}").rlike(_INTEGER_LITERAL), F.lit("integer"))
         .when(numeric, F.lit("number"))
     )
 

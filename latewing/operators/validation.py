@@ -180,6 +180,7 @@ def check_rows(rows: DataFrame) -> DataFrame:
     ``errors``, ``valid`` and the nine typed features under the model's
     upper-case names (null unless the request is valid).
     """
+    J.keep_last_of_repeated_keys(rows.sparkSession)
     parsed = rows.select("request_id", "received_at", "body").withColumn("_v", J.parsed_body(F.col("body")))
     parsed = parsed.withColumn("is_object", J.is_object(F.col("body"), F.col("_v")))
     for make in (_extracted, _variant_types, _typed, _values, _converted, _flags):

@@ -24,7 +24,7 @@ from latewing.operators.scoring import load_term_model, score
 from latewing.operators import training as TR
 from latewing.plans import jobs as JB
 from latewing.plans.scoring import run_scoring, score_requests_job
-from latewing.session import checkpoint_root, work_dir
+from latewing.session import stored, work_dir
 from latewing.schema import CATEGORICAL, CODE_FIELDS, INT_FIELDS, TARGET, TIME_FIELDS
 from latewing.sources import csv_files as CF
 from latewing.sources import csv_lines as CL
@@ -92,7 +92,7 @@ def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sparse feature vector of every labelled row."""
     labelled = _labelled(spark, base_dir)
-    vocab = FE.category_vocabulary(labelled)
+    vocab = stored(FE.category_vocabulary(labelled))
     scaler = FE.collect_scaler(FE.scaler_stats(labelled))
     return FE.assembled(labelled, vocab, scaler)
 
@@ -237,14 +237,8 @@ def anomaly_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return pa.select(F.explode("anomaly_reasons").alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("requests"))
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """The rows, written once to the shared checkpoint folder for operators that read them several times."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def _distances(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
-    return _stored(request_to_features(spark, base_dir).select("request_id", "DISTANCE", *columns))
+    return stored(request_to_features(spark, base_dir).select("request_id", "DISTANCE", *columns))
 
 
 def rolling_mean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,7 +262,7 @@ def drift_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drift kept per request channel, as stored."""
     channels = TB.prediction_requests(spark, base_dir).select("request_id", "channel").dropDuplicates(["request_id"])
     valid = request_to_features(spark, base_dir).select("request_id", "DISTANCE").join(channels, "request_id")
-    return D.with_drift(_stored(valid), ["channel"]).select(
+    return D.with_drift(stored(valid), ["channel"]).select(
         "request_id", "channel", "window_mean", "distance_drift_score", "drift_detected"
     )
 
@@ -310,7 +304,7 @@ def predict_probability(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-hot positions of valid requests' codes against the training vocabulary."""
-    vocab = FE.category_vocabulary(_labelled(spark, base_dir))
+    vocab = stored(FE.category_vocabulary(_labelled(spark, base_dir)))
     return FE.one_hot_positions(request_to_features(spark, base_dir), vocab)
 
 

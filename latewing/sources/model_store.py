@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from latewing.session import stored
+
 TERMS_SCHEMA = T.StructType(
     [
         T.StructField("model_id", T.LongType()),
@@ -52,12 +54,7 @@ def model_catalog(terms: DataFrame) -> list[dict]:
     The catalog has one row per model, so collecting it is bounded by the
     number of models, not by the data.
     """
-    rows = (
-        terms.groupBy("model_id", "model_path")
-        .agg(F.bool_or("published").alias("published"), F.count(F.lit(1)).alias("terms"))
-        .collect()
-    )
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in models(terms).collect()]
 
 
 def choose_served_model(terms: DataFrame, searched: list[str] | None = None) -> ModelChoice:
@@ -112,5 +109,29 @@ def write_terms(terms: DataFrame, path: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").partitionBy("model_id").parquet(path)
 
 
+def models(terms: DataFrame) -> DataFrame:
+    """One row per stored model: id, path, whether it is published and its number of terms."""
+    return terms.groupBy("model_id", "model_path").agg(
+        F.bool_or("published").alias("published"), F.count(F.lit(1)).alias("terms")
+    )
+
+
+def publish_latest(spark: SparkSession, path: str) -> int:
+    """Make the model with the highest id the only published one in the store; returns its id.
+
+    Only models whose flag changes are written, the new one first, so a run cut
+    short leaves a served model. Fails when the store holds no model.
+    """
+    terms = read_terms(spark, path)
+    latest = terms.agg(F.max("model_id")).first()[0]
+    if latest is None:
+        raise ModelNotFoundError(f"no trained model in {path}")
+    is_latest = F.col("model_id") == latest
+    for changed in (terms.where(is_latest & ~F.col("published")), terms.where(~is_latest & F.col("published"))):
+        # Cut from the files that the write replaces.
+        write_terms(stored(changed.withColumn("published", is_latest)), path)
+    return latest
+
+
 def read_terms(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TERMS_SCHEMA).parquet(path)

@@ -80,10 +80,16 @@ def test_forty_rows_split_32_8(spark):
     assert len({r["row_id"] for r in out}) == 40
 
 
+def test_split_reads_the_rows_once(spark, sf0001):
+    flights = P.labelled_rows(spark.read.parquet(f"{sf0001}/flight_records.parquet"))
+    plan = SP.stratified_split(flights)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_split_is_independent_of_partitioning_and_buckets(spark):
     base = spark.range(0, 3000).select(F.col("id").alias("row_id"), (F.col("id") % 4 == 0).cast("int").alias(TARGET))
     a = {r["row_id"]: r["split"] for r in SP.stratified_split(base.repartition(1)).collect()}
-    b = {r["row_id"]: r["split"] for r in SP.stratified_split(base.repartition(7), rows_per_bucket=50).collect()}
+    b = {r["row_id"]: r["split"] for r in SP.stratified_split(base.repartition(7), range_bits=4).collect()}
     assert a == b
     test_rows = [k for k, v in a.items() if v == "test"]
     assert len(test_rows) == 600

@@ -20,13 +20,6 @@ NUMBER_TEXT = re.compile(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 
-def _pairs(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _as_int(v):
     if isinstance(v, bool):
         return int(v)
@@ -42,7 +35,7 @@ def _as_int(v):
 
 def validate(body):
     try:
-        obj = json.loads(body, object_pairs_hook=_pairs)
+        obj = json.loads(body)
     except (ValueError, TypeError):
         return [("body", "json")], None
     if not isinstance(obj, dict):

@@ -52,6 +52,11 @@ def test_large_and_padded_numbers(spark):
     assert rules == [[("distance", "range")]] * 3 + [[("month", "type")]] * 2
 
 
+def test_last_of_repeated_keys_counts(spark):
+    got = _errors(spark, [json.dumps(BASE)[:-1] + ', "month": 13}', '{"month": 13, ' + json.dumps(BASE)[1:]])
+    assert _rules(got[0]) == [("month", "range")] and got[1]["valid"] and got[1]["MONTH"] == BASE["month"]
+
+
 def test_lax_integers(spark):
     cases = [{**BASE, "month": "6"}, {**BASE, "month": 6.0}, {**BASE, "month": 6.5}, {k: v for k, v in BASE.items() if k != "month"},
              {**BASE, "airline": 12}, {**BASE, "distance": True}, {**BASE, "month": "6.0"}, {**BASE, "month": None}]
