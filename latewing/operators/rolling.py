@@ -26,6 +26,8 @@ from latewing.functions.ranges import range_of
 
 # Bucket tables above this many rows are joined with a shuffle instead of a broadcast.
 BROADCAST_ROWS_LIMIT = 2_000_000
+# Smaller tables are cut into so many buckets too, so their ranking also runs in several tasks.
+LEAST_BUCKETS = 8
 
 
 def trailing_sum(
@@ -54,9 +56,9 @@ def trailing_sum(
             .withColumn("window_sum", F.lit(None).cast("long"))
         )
     # Bounds at even shares of the rows, so that gaps in the order leave no bucket overfull.
-    buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
+    buckets = max(LEAST_BUCKETS, math.ceil(stats["n"] / rows_per_bucket))
     shares = [k / buckets for k in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(order_col, shares, 100 * buckets)).first()[0] if shares else []
+    bounds = df.agg(F.percentile_approx(order_col, shares, 100 * buckets)).first()[0]
     with_bucket = df.withColumn("_bucket", range_of(F.col(order_col), bounds).cast("long"))
 
     counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
