@@ -1,11 +1,5 @@
 -- Distinct codes per code column in code-point order, with their row counts.
-WITH labelled AS (SELECT row_id, MONTH, DAY, DAY_OF_WEEK, AIRLINE, ORIGIN_AIRPORT, DESTINATION_AIRPORT, SCHEDULED_DEPARTURE, SCHEDULED_ARRIVAL, DISTANCE, CAST(ARRIVAL_DELAY > 15 AS INTEGER) AS ARRIVAL_DELAYED
-FROM flight_records
-WHERE CANCELLED = 0 AND DIVERTED = 0
-  AND MONTH IS NOT NULL AND DAY IS NOT NULL AND DAY_OF_WEEK IS NOT NULL AND AIRLINE IS NOT NULL
-  AND ORIGIN_AIRPORT IS NOT NULL AND DESTINATION_AIRPORT IS NOT NULL AND SCHEDULED_DEPARTURE IS NOT NULL
-  AND SCHEDULED_ARRIVAL IS NOT NULL AND DISTANCE IS NOT NULL
-  AND ARRIVAL_DELAY IS NOT NULL AND NOT isnan(ARRIVAL_DELAY)),
+WITH {labelled_flights},
 pairs AS (
   SELECT 'AIRLINE' AS column_name, AIRLINE AS category FROM labelled
   UNION ALL SELECT 'ORIGIN_AIRPORT', ORIGIN_AIRPORT FROM labelled
