@@ -11,14 +11,15 @@ import argparse
 import inspect
 import sys
 
-from latewing.plans import catalog
+from latewing.plans import catalog, upkeep
 
 
 def entry_points() -> dict:
     return {
         name: fn
-        for name, fn in inspect.getmembers(catalog, inspect.isfunction)
-        if not name.startswith("_") and fn.__module__ == catalog.__name__
+        for module in (catalog, upkeep)
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and fn.__module__ == module.__name__
     }
 
 

@@ -16,29 +16,20 @@ from latewing.operators import prepare as P
 from latewing.operators import validation as V
 from latewing.operators.scoring import load_term_model, score
 from latewing.plans import jobs as JB
-from latewing.schema import CATEGORICAL, FEATURES, NUMERIC, TARGET
+from latewing.schema import CATEGORICAL, NUMERIC, TARGET
 from latewing.session import work_dir
-from latewing.sources import csv_lines as CL
 from latewing.sources import model_store as MS
 from latewing.sources import tables as TB
 
 
 def prepare_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train and test sets from raw export files; files lacking columns are reported and left out."""
-    out = work_dir(spark, "prepare_from_csv")
-    lines = TB.csv_lines(spark, base_dir)
-    CL.check_non_empty(lines)
-    CL.missing_columns(lines).write.parquet(f"{out}/rejected_files")
-    # A line's key holds its file in the upper and its place there in the lower 32 bits.
-    key = F.shiftleft("file_id", 32) + F.col("line_no")
-    split = JB.prepare_job(CL.parse_exports(lines).withColumn("row_id", key), out)
-    return split.select(
-        F.shiftright("row_id", 32).alias("file_id"),
-        F.col("row_id").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("line_no"),
-        *FEATURES,
-        TARGET,
-        "split",
-    )
+    return JB.prepare_exports(TB.csv_lines(spark, base_dir), work_dir(spark, "prepare_from_csv"))
+
+
+def monthly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, how a model trained on all earlier months does on its flights."""
+    return JB.monthly_backtest(P.labelled_rows(TB.flight_records(spark, base_dir)))
 
 
 def compare_saved_models(spark: SparkSession, base_dir: str) -> DataFrame:

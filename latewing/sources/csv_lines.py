@@ -14,10 +14,11 @@ are null. Codes stay text as written (leading zeros and spaces kept).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewing.schema import RAW_REQUIRED, RAW_TYPES
+from latewing.session import stored
 
 # Tokens read as missing values.
 NULL_TOKENS = ["", "NA", "N/A", "NULL", "nan", "NaN"]
@@ -40,6 +41,31 @@ _CSV_LINE = {
 }
 
 
+def read_export_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of CSV files, folders or globs as ``file_id, file_name, line_no, line``.
+
+    Files are numbered from 1 in the order of their paths, however these are
+    given. Large files are read in blocks by many tasks: a line's number is
+    its place in the block after the lines of the blocks before it, so no line
+    is moved or sorted. A quoted field must not contain a line break.
+    """
+    text = spark.read.text(list(dict.fromkeys(paths))).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line"),
+    )
+    sizes = text.groupBy("file_name", "_start").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    earlier = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_start")) - F.col("_lines")
+    # One row per block, so numbering the files in one task stays small.
+    file_id = F.dense_rank().over(Window.orderBy("file_name")).cast("long")
+    blocks = stored(sizes.select("file_name", "_start", "_first", earlier.alias("_earlier"), file_id.alias("file_id")))
+    if blocks.count() <= HEADER_BROADCAST_LIMIT:
+        blocks = F.broadcast(blocks)
+    line_no = (F.col("_at") - F.col("_first") + F.col("_earlier") + 1).cast("int")
+    return text.join(blocks, ["file_name", "_start"]).select("file_id", "file_name", line_no.alias("line_no"), "line")
+
+
 def header_width(lines: DataFrame) -> int:
     """An upper bound on the number of fields of any header line (commas + 1)."""
     width = (

@@ -68,3 +68,19 @@ def test_labelled_round_trip_keeps_text(spark, tmp_path):
     back = sorted(tuple(r) for r in CF.read_labelled_csv(spark, path).collect())
     want = sorted(tuple(r[1:]) for r in rows)
     assert back == want
+
+
+def test_files_are_read_in_blocks_with_their_line_numbers(spark, tmp_path):
+    # Export lines made up for the test; the blocks are far smaller than the longer file.
+    texts = {"b.csv": [FULL] + [f"6,{i % 28 + 1},5,AA,JFK,00123,930,1230,{i},12.5,0,0," for i in range(3000)], "a.csv": [REORDERED], "c.csv": []}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = CL.read_export_files(spark, [str(tmp_path / name) for name in texts]).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r["file_id"]: r["file_name"][-5:] for r in got} == {1: "a.csv", 2: "b.csv"}
+    for file_id, name in ((1, "a.csv"), (2, "b.csv")):
+        assert [r["line"] for r in sorted((r for r in got if r["file_id"] == file_id), key=lambda r: r["line_no"])] == texts[name]
+        assert sorted(r["line_no"] for r in got if r["file_id"] == file_id) == list(range(1, len(texts[name]) + 1))
