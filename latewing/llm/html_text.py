@@ -10,6 +10,7 @@ page that hold the upper cluster are the content and are returned whole.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,6 +32,26 @@ BLOCKS = REGIONS | frozenset(
     "address details summary hr hgroup fieldset".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Start tags that HTML allows inside an open head; any other one ends it.
+IN_HEAD = frozenset("head title script style noscript template base link meta".split())
+# Start tags that end an open paragraph.
+ENDS_PARAGRAPH = (BLOCKS | frozenset("nav header footer aside form dialog menu".split())) - frozenset(
+    "html body caption thead tbody tfoot tr td th".split()
+)
+PARAGRAPH = frozenset(("p",))
+PARAGRAPH_BOUNDS = frozenset("td th caption button object template".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# For other start tags, the open elements that they end and the elements that the search for those does not leave.
+ITEM_BOUNDS = (BLOCKS | SKIPPED) - frozenset("li dt dd address div p".split())
+TERMS, CELLS, ROW_GROUPS = frozenset("dt dd".split()), frozenset("td th caption".split()), frozenset("thead tbody tfoot".split())
+TABLE = frozenset(("table",))
+IMPLIED_ENDS = {
+    "li": (frozenset(("li",)), ITEM_BOUNDS),
+    **dict.fromkeys(TERMS, (TERMS, ITEM_BOUNDS)),
+    **dict.fromkeys(CELLS, (CELLS, TABLE)),
+    "tr": (CELLS | {"tr"}, TABLE),
+    **dict.fromkeys(ROW_GROUPS, (CELLS | ROW_GROUPS | {"tr"}, TABLE)),
+}
 # Words in the class, id or role of an element that mark it as something beside the main text.
 BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar aside widget nav "
@@ -49,7 +70,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # name, skipped, region of the elements that are open
         self.skipped, self.region, self.regions = False, 0, 1
-        self.in_article = self.articles = 0
+        self.named: Counter[str] = Counter()  # how many of each name are open
         self.lines: list[tuple[str, int, int]] = []
         self.article_regions: set[int] = set()
         self.parts: list[str] = []
@@ -62,16 +83,48 @@ class PageLines(HTMLParser):
             self.tags = 0
         self.parts = []
 
+    def leave(self, k: int) -> None:
+        """Close the open element ``k`` and all that is open inside it."""
+        _, self.skipped, self.region = self.open[k]
+        self.named.subtract(name for name, _, _ in self.open[k:])
+        del self.open[k:]
+
+    def end_implied(self, names: frozenset[str], bounds: frozenset[str]) -> None:
+        """Close the outermost open element among ``names`` inside the innermost one of ``bounds``."""
+        if not any(self.named[name] for name in names):
+            return
+        found = None
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k][0] in names:
+                found = k
+            elif self.open[k][0] in bounds:
+                break
+        if found is not None:
+            self.leave(found)
+
+    def end_omitted(self, tag: str) -> None:
+        """Close what the start of ``tag`` ends without an end tag."""
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.leave(len(self.open) - 1)
+        if tag in IMPLIED_ENDS:
+            self.end_implied(*IMPLIED_ENDS[tag])
+        if tag in HEADINGS and self.open and self.open[-1][0] in HEADINGS:
+            self.leave(len(self.open) - 1)
+        if tag in ENDS_PARAGRAPH:
+            self.end_implied(PARAGRAPH, PARAGRAPH_BOUNDS)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in SKIPPED:
             self.end_line()
         elif tag == "br":
             self.parts.append(" ")
+        self.end_omitted(tag)
         self.tags += not self.skipped
         if tag in VOID:
             return
         if tag in BLOCKS or tag in SKIPPED or attrs:
             self.open.append((tag, self.skipped, self.region))
+            self.named[tag] += 1
             self.skipped = self.skipped or tag in SKIPPED or (tag not in ("html", "body", "article", "main") and self.is_beside(attrs))
             if tag in REGIONS:
                 self.region, self.regions = self.regions, self.regions + 1
@@ -90,13 +143,14 @@ class PageLines(HTMLParser):
         self.tags += not self.skipped
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
-                _, self.skipped, self.region = self.open[k]
-                del self.open[k:]
+                self.leave(k)
                 break
             if tag not in REGIONS and tag not in SKIPPED and self.open[k][0] in REGIONS | SKIPPED:
                 break  # a stray end tag closes nothing outside its region
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.leave(len(self.open) - 1)
         if not self.skipped:
             self.parts.append(data)
 

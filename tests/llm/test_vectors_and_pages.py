@@ -48,6 +48,17 @@ def test_main_text(spark):
     assert [tuple(r) for r in got] == [(1, "", 0), (2, "", 0), (3, "a b & c", 7)]
 
 
+def test_end_tags_may_be_left_out():
+    text = html_text.main_text
+    assert text("<html><head><title>No</title><meta charset=utf-8><body><p>All of the text.</body></html>") == "All of the text."
+    assert text("<head><title>No</title>Text without a body tag") == "Text without a body tag"
+    assert text('<div><p class="ad">Buy<p>Real text of a page.</div>') == "Real text of a page."
+    assert text('<ul><li class="ad">Buy<li>First thing</ul>') == "First thing"
+    assert text('<ul><li>First thing<ul><li class="ad">Buy</ul></ul>') == "First thing"
+    assert text('<dl><dt class="ad">Buy<dd>What it means</dl>') == "What it means"
+    assert text('<table><tr><td class="ad">Buy<tr><td>Next row</table>') == "Next row"
+
+
 def test_lists_hold_at_the_time_of_the_capture(spark):
     day = lambda d: datetime(2024, 5, d)
     changes = [("Bad.example", "l", day(5), True), ("bad.example", "l", day(10), False), ("bad.example", "l", day(20), True),
