@@ -3,8 +3,9 @@
 The standard library's parser turns a page into lines of text, one for each
 block. Prose has much text for each tag, menus and link lists little. The
 ratios are smoothed along the page, so a short paragraph between long ones is
-seen with them, and split into two clusters by a threshold; the regions of the
-page that hold the upper cluster are the content and are returned whole.
+seen with them, and split into two clusters by a threshold. Regions of the page
+whose mean ratio reaches the threshold are the content and are returned whole.
+An article or main element speaks for a region and doubles its ratio.
 """
 
 from __future__ import annotations
@@ -61,6 +62,8 @@ BESIDE = frozenset(
 )
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SMOOTHING_LINES = 2.0
+# What the ratio of a region in an article or main element is multiplied by.
+ARTICLE_WEIGHT = 2.0
 
 
 class PageLines(HTMLParser):
@@ -125,7 +128,7 @@ class PageLines(HTMLParser):
         if tag in BLOCKS or tag in SKIPPED or attrs:
             self.open.append((tag, self.skipped, self.region))
             self.named[tag] += 1
-            self.skipped = self.skipped or tag in SKIPPED or (tag not in ("html", "body", "article", "main") and self.is_beside(attrs))
+            self.skipped = self.skipped or tag in SKIPPED or (tag not in ("html", "body", "main") and self.is_beside(attrs))
             if tag in REGIONS:
                 self.region, self.regions = self.regions, self.regions + 1
                 if tag in ("article", "main") or self.open[-1][2] in self.article_regions:
@@ -167,15 +170,15 @@ def smoothed(values: np.ndarray, width: float = SMOOTHING_LINES) -> np.ndarray:
     return around(values) / around(np.ones(len(values)))
 
 
-def upper_cluster(values: np.ndarray) -> np.ndarray:
-    """Which values lie above the threshold halfway between the means of the two sides it makes."""
-    threshold, before = values.mean(), None
-    while threshold != before:
-        above = values >= threshold
-        if above.all():
+def threshold(values: np.ndarray) -> float:
+    """The value halfway between the means of the two sides it makes."""
+    found, before = values.mean(), None
+    while found != before:
+        above = values >= found
+        if above.all() or not above.any():
             break
-        before, threshold = threshold, (values[above].mean() + values[~above].mean()) / 2
-    return values >= threshold
+        before, found = found, (values[above].mean() + values[~above].mean()) / 2
+    return found
 
 
 def main_text(html: str | None) -> str:
@@ -183,17 +186,16 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html or "")
     page.close()
-    lines = page.lines
-    if any(region in page.article_regions for _, _, region in lines):
-        lines = [x for x in lines if x[2] in page.article_regions]
-    if not lines:
+    if not page.lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in lines], float)
-    ratios = sizes / np.maximum(1, [tags for _, tags, _ in lines])
-    content = upper_cluster(smoothed(ratios))
-    region = np.array([r for _, _, r in lines])
-    total, upper = np.bincount(region, sizes), np.bincount(region, sizes * content)
-    return " ".join(text for text, _, r in lines if 2 * upper[r] >= total[r] or r in page.article_regions)
+    sizes = np.array([len(text) for text, _, _ in page.lines], float)
+    ratios = smoothed(sizes / np.maximum(1, [tags for _, tags, _ in page.lines]))
+    region = np.array([r for _, _, r in page.lines])
+    score = np.bincount(region, sizes * ratios) / np.maximum(1, np.bincount(region, sizes))
+    score[[r for r in page.article_regions if r < len(score)]] *= ARTICLE_WEIGHT
+    # The best region is content even where one long line lifts the threshold above it.
+    content = score >= min(threshold(ratios), score.max())
+    return " ".join(text for text, _, r in page.lines if content[r])
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

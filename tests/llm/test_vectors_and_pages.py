@@ -48,6 +48,16 @@ def test_main_text(spark):
     assert [tuple(r) for r in got] == [(1, "", 0), (2, "", 0), (3, "a b & c", 7)]
 
 
+def test_ratios_decide_beside_articles():
+    links = "".join(f'<li><a href="{i}">Link {i}</a></li>' for i in range(12))
+    prose = "".join(f"<p>{'Plain words of a story go on here. ' * 6}</p>" for _ in range(6))
+    story = html_text.main_text(f"<div>{prose}</div>")
+    assert story.count("Plain") == 36
+    assert html_text.main_text(f"<article><ul>{links}</ul></article><div>{prose}</div>") == story
+    assert html_text.main_text(f"<div>{prose}</div><article class='comment'><p>I liked it.</p></article>") == story
+    assert html_text.main_text(f"<div><ul>{links}</ul></div><article>{prose}<p>End.</p></article>") == story + " End."
+
+
 def test_end_tags_may_be_left_out():
     text = html_text.main_text
     assert text("<html><head><title>No</title><meta charset=utf-8><body><p>All of the text.</body></html>") == "All of the text."
