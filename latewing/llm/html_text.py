@@ -5,7 +5,8 @@ block. Prose has much text for each tag, menus and link lists little. The
 ratios are smoothed along the page, so a short paragraph between long ones is
 seen with them, and split into two clusters by a threshold. Regions of the page
 whose mean ratio reaches the threshold are the content and are returned whole.
-An article or main element speaks for a region and doubles its ratio.
+An article or main element speaks for a region, words such as "sidebar" in its
+class speak against it, unless it holds most of the page.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ IMPLIED_ENDS = {
     "tr": (CELLS | {"tr"}, TABLE),
     **dict.fromkeys(ROW_GROUPS, (CELLS | ROW_GROUPS | {"tr"}, TABLE)),
 }
-# Words in the class, id or role of an element that mark it as something beside the main text.
+# Words in the class, id or role of a block that speak for something beside the main text.
 BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar aside widget nav "
     "navbar navigation menu breadcrumb breadcrumbs header masthead footer comment comments disqus replies cookie cookies "
@@ -64,6 +65,10 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SMOOTHING_LINES = 2.0
 # What the ratio of a region in an article or main element is multiplied by.
 ARTICLE_WEIGHT = 2.0
+# The same for a region marked as something beside the main text.
+BESIDE_WEIGHT = 0.125
+# A character in an article or main element counts so many times where the share of the page is taken.
+ARTICLE_SHARE = 4.0
 
 
 class PageLines(HTMLParser):
@@ -72,7 +77,9 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # name, skipped, region of the elements that are open
-        self.skipped, self.region, self.regions = False, 0, 1
+        self.skipped, self.region = False, 0
+        self.parents = [0]  # region around each region
+        self.marked: set[int] = set()  # regions with a word that speaks against them
         self.named: Counter[str] = Counter()  # how many of each name are open
         self.lines: list[tuple[str, int, int]] = []
         self.article_regions: set[int] = set()
@@ -125,20 +132,22 @@ class PageLines(HTMLParser):
         self.tags += not self.skipped
         if tag in VOID:
             return
-        if tag in BLOCKS or tag in SKIPPED or attrs:
-            self.open.append((tag, self.skipped, self.region))
-            self.named[tag] += 1
-            self.skipped = self.skipped or tag in SKIPPED or (tag not in ("html", "body", "main") and self.is_beside(attrs))
-            if tag in REGIONS:
-                self.region, self.regions = self.regions, self.regions + 1
-                if tag in ("article", "main") or self.open[-1][2] in self.article_regions:
-                    self.article_regions.add(self.region)
+        self.open.append((tag, self.skipped, self.region))
+        self.named[tag] += 1
+        self.skipped = self.skipped or tag in SKIPPED or any(k == "hidden" for k, _ in attrs)
+        marked = tag in BLOCKS and tag not in ("html", "body", "main") and self.is_beside(attrs)
+        if (tag in REGIONS or marked) and not self.skipped:
+            around, self.region = self.region, len(self.parents)
+            self.parents.append(around)
+            if marked:
+                self.marked.add(self.region)
+            elif tag in ("article", "main") or around in self.article_regions:
+                self.article_regions.add(self.region)
 
     @staticmethod
     def is_beside(attrs: list[tuple[str, str | None]]) -> bool:
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        hidden = any(k == "hidden" for k, _ in attrs)
-        return hidden or any(part.lower() in BESIDE for part in NAME_PARTS.findall(names))
+        return any(part.lower() in BESIDE for part in NAME_PARTS.findall(names))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in SKIPPED:
@@ -181,6 +190,20 @@ def threshold(values: np.ndarray) -> float:
     return found
 
 
+def beside_regions(page: PageLines, held: np.ndarray) -> np.ndarray:
+    """Which regions are marked, or inside a marked one, that holds less than half of the page.
+
+    ``held`` has the text of each region without the regions inside it.
+    """
+    total = held.sum()
+    for r in range(len(held) - 1, 0, -1):
+        held[page.parents[r]] += held[r]
+    beside = np.zeros(len(held), bool)
+    for r in range(1, len(held)):
+        beside[r] = beside[page.parents[r]] or (r in page.marked and 2 * held[r] < total)
+    return beside
+
+
 def main_text(html: str | None) -> str:
     """Main text of a page: its lines in page order, joined by one space; empty if there is none."""
     page = PageLines()
@@ -189,12 +212,20 @@ def main_text(html: str | None) -> str:
     if not page.lines:
         return ""
     sizes = np.array([len(text) for text, _, _ in page.lines], float)
-    ratios = smoothed(sizes / np.maximum(1, [tags for _, tags, _ in page.lines]))
+    ratios = sizes / np.maximum(1, [tags for _, tags, _ in page.lines])
     region = np.array([r for _, _, r in page.lines])
+    in_article = np.zeros(len(page.parents), bool)
+    in_article[list(page.article_regions)] = True
+    beside = beside_regions(page, np.bincount(region, sizes * np.where(in_article[region], ARTICLE_SHARE, 1), len(page.parents)))
+    # What stands beside the text neither borrows from the ratios of its neighbours nor lends to them.
+    inside = ~beside[region]
+    if not inside.any():
+        beside[:], inside[:] = False, True
+    ratios[inside] = smoothed(ratios[inside])
     score = np.bincount(region, sizes * ratios) / np.maximum(1, np.bincount(region, sizes))
-    score[[r for r in page.article_regions if r < len(score)]] *= ARTICLE_WEIGHT
+    score *= np.where(beside, BESIDE_WEIGHT, np.where(in_article, ARTICLE_WEIGHT, 1))[: len(score)]
     # The best region is content even where one long line lifts the threshold above it.
-    content = score >= min(threshold(ratios), score.max())
+    content = score >= min(threshold(ratios[inside]), score.max())
     return " ".join(text for text, _, r in page.lines if content[r])
 
 

@@ -58,6 +58,18 @@ def test_ratios_decide_beside_articles():
     assert html_text.main_text(f"<div><ul>{links}</ul></div><article>{prose}<p>End.</p></article>") == story + " End."
 
 
+def test_marker_words_are_evidence():
+    prose = "".join(f"<p>{'Plain words of a story go on here. ' * 6}</p>" for _ in range(6))
+    story = html_text.main_text(f"<div>{prose}</div>")
+    sidebar = "<div class='sidebar'><p>Popular today</p><p>Weather</p></div>"
+    assert html_text.main_text(f"<div class='has-sidebar'><article>{prose}</article>{sidebar}</div>") == story
+    assert html_text.main_text(f"<div id='no-comments'>{prose}</div><div><a href='/'>Home</a></div>") == story
+    assert story in html_text.main_text(f"<div class='sidebar-left'>{prose}</div><article><a href='/'>More</a></article>")
+    comments = f"<div class='comments'>{prose.replace('story', 'reader') * 2}</div>"
+    assert html_text.main_text(f"<article>{prose}</article>{comments}") == story
+    assert html_text.main_text("<p>One <span class='search-hit'>word</span> stays.</p>") == "One word stays."
+
+
 def test_end_tags_may_be_left_out():
     text = html_text.main_text
     assert text("<html><head><title>No</title><meta charset=utf-8><body><p>All of the text.</body></html>") == "All of the text."
