@@ -90,12 +90,14 @@ def fuzzy_notices(words: str, notices: dict[str, str] = NOTICES, chars_per_edit:
                 own.append([low, high])
     found = []
     for number, own in windows.items():
-        pattern, label, _, length = compiled[number]
-        for low, high in own:
-            at = low
-            while match := pattern.search(words, at, high):
-                found.append((sum(match.fuzzy_counts) / length, -length, match.start(), match.end(), label, sum(match.fuzzy_counts)))
-                at = max(match.end(), at + 1)
+        pattern, label, most, length = compiled[number]
+        # The best match of a stretch comes first, so others are looked for on both sides of it.
+        while own:
+            low, high = own.pop()
+            if high - low >= length - most and (match := pattern.search(words, low, high)):
+                start, end = match.span()
+                found.append((sum(match.fuzzy_counts) / length, -length, start, end, label, sum(match.fuzzy_counts)))
+                own += [[low, start - 1], [max(end, start + 1), high]]
     kept: list[tuple] = []
     for _, length, start, end, label, edits in sorted(found):
         if all(end <= s or start >= e for s, e, *_ in kept):

@@ -135,6 +135,14 @@ def test_shards_fit_their_limit(spark, docs, none, limit):
     assert sharding.assign_shards(none, limit).count() == 0
 
 
+def test_misspelt_notice_before_a_better_one():
+    # The misspellings are made up for the test.
+    misspelt, exact = "licensd under teh gnu general public license version 3", "licensed under the gnu general public license version 2"
+    found = lambda *notices: [label for _, _, label, _, _ in licenses.fuzzy_notices(" ".join(notices))]
+    assert found(misspelt, exact) == ["gpl-3", "gpl-2"]
+    assert found(misspelt, misspelt, exact, misspelt) == ["gpl-3", "gpl-3", "gpl-2", "gpl-3"]
+
+
 def test_license_notices(spark):
     texts = [
         "x Released under the MIT License. y", "Released undr the MIT Licence", "licensed under CC BY-NC 4.0",
