@@ -19,9 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents that a model is fitted on, at most, and their longest text. Scoring has no limits.
+# Labelled documents that a model is fitted on, at most. Scoring has no limits.
 TRAINING_DOCUMENTS = 2500
-TRAINING_CHARS = 20_000
 TRAINING_STEPS = 80
 RELABELLINGS = 2
 RIDGE = 1e-3
@@ -56,14 +55,24 @@ def line_features(line: str, seen: set[int]) -> list[float]:
     ]
 
 
-def document_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """A row of features for each non-empty line, with those of the lines before and after, and the lines' lengths."""
+def line_table(text: str | None) -> np.ndarray:
+    """A row for each non-empty line of a text: its features, then its length."""
     lines = [line for line in (text or "").split("\n") if line.strip()] or [""]
     seen: set[int] = set()
-    own = np.array([line_features(line, seen) for line in lines])
-    around = np.zeros((len(lines) + 2, LINE_FEATURES))
+    return np.array([[*line_features(line, seen), max(1, len(line))] for line in lines], float)
+
+
+def with_neighbours(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of features for each line, with those of the lines before and after, and the lines' lengths."""
+    own = table[:, :LINE_FEATURES]
+    around = np.zeros((len(own) + 2, LINE_FEATURES))
     around[1:-1] = own
-    return np.hstack([own, around[:-2], around[2:]]), np.array([max(1, len(line)) for line in lines], float)
+    return np.hstack([own, around[:-2], around[2:]]), table[:, LINE_FEATURES]
+
+
+def document_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Features and lengths of the non-empty lines of a text."""
+    return with_neighbours(line_table(text))
 
 
 @dataclass
@@ -146,7 +155,12 @@ def _fit_field(features, labels, weights, starts, sizes, chain: Chain) -> None:
 
 
 def fit(texts: list[str | None], labels: list[int]) -> Chain:
-    """Fit the field and the curve on whole documents labelled 1 (good) or 0.
+    """Fit the field and the curve on whole documents labelled 1 (good) or 0."""
+    return fit_features([document_features(t) for t in texts], labels)
+
+
+def fit_features(documents: list[tuple[np.ndarray, np.ndarray]], labels: list[int]) -> Chain:
+    """Fit the field and the curve on the features of documents labelled 1 (good) or 0.
 
     Lines start with the label of their document. A bad document may have
     good lines, so after a first fit those that look good are relabelled and
@@ -160,7 +174,6 @@ def fit(texts: list[str | None], labels: list[int]) -> Chain:
         share = float(np.clip(y.mean(), 0.01, 0.99)) if len(y) else 0.5
         chain.slope, chain.offset = 0.0, float(np.log(share / (1 - share)))
         return chain
-    documents = [document_features(t) for t in texts]
     features, _, starts, sizes = _stack(documents)
     of_document = np.repeat(y, sizes)
     line_labels = of_document.copy()
@@ -190,14 +203,21 @@ def train(
     """Fit a model on at most ``limit`` of the labelled documents, chosen by a hash of their ids.
 
     Labels other than 0 and 1 are ignored, and so are labelled ids without a document.
+    Texts are read whole, in Spark tasks; only the features of their lines are collected.
     """
     chosen = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     chosen = chosen.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id", "_label").limit(limit)
-    short = F.substring(text_col, 1, TRAINING_CHARS).alias("_text")
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select("_id", "_label", short).collect()
-    rows = sorted(rows, key=lambda r: (r["_id"], r["_label"], r["_text"] or ""))[: 2 * limit]
-    return fit([r["_text"] for r in rows], [r["_label"] for r in rows])
+
+    @F.pandas_udf("binary")
+    def lines(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: line_table(text).tobytes())
+
+    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
+    rows = rows.select("_id", "_label", lines(F.col(text_col).cast("string")).alias("_lines")).collect()
+    rows = sorted(rows, key=lambda r: (r["_id"], r["_label"], r["_lines"]))[: 2 * limit]
+    tables = [np.frombuffer(r["_lines"]).reshape(-1, LINE_FEATURES + 1) for r in rows]
+    return fit_features([with_neighbours(t) for t in tables], [r["_label"] for r in rows])
 
 
 def quality_score(chain: Chain, text: Column) -> Column:

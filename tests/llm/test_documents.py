@@ -83,6 +83,17 @@ def test_quality_is_learned(spark, docs):
     assert quality_crf.fit([], []).slope == 0
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    # Long documents that differ in their last lines alone; the junk is made up for the test.
+    start = "\n".join(["Plain words of a story go on here."] * 700)
+    texts = [start + "\n" + ("$$$ %%% | | !!\n" * 300 if i % 2 else "And so it ends.") for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(20)], "doc_id long, quality int")
+    got = quality_crf.train(docs, labels)
+    whole = quality_crf.fit(texts, [1 - i % 2 for i in range(20)])
+    assert abs(got.emission - whole.emission).max() < 1e-9 and abs(got.slope - whole.slope) < 1e-6
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_packing_round_trip(spark, docs, none):
     import numpy as np
