@@ -5,7 +5,8 @@ that should weigh less has some left out. The number of copies of a document
 is Poisson distributed with its source's repetition rate as mean, so
 documents are drawn independently and no source has to be counted off. The
 distribution is inverted at a number hashed from the document and a seed:
-the same seed gives the same mixture, however the rows are distributed.
+the same seed gives the same mixture, however the rows are distributed. Large
+rates are drawn as sums of independent parts, which are Poisson distributed too.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Tables of rates with up to so many sources are broadcast; larger ones are joined by shuffling.
 BROADCAST_SOURCES = 10_000
-# Beyond this mean, a document is repeated its whole part times and the Poisson draw covers the rest.
+# Largest mean of one draw; larger rates are split into equal parts that are drawn one by one.
 LARGEST_MEAN = 16.0
 
 
@@ -49,19 +50,17 @@ def repetition_rates(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     return joined.select("source", F.when(F.col("size") > 0, F.col("weight") * scale / F.col("size")).otherwise(1.0).alias("rate"))
 
 
-def poisson_copies(rate, uniform):
-    """Copies at ``uniform`` (0 to 1) of the distribution with mean ``rate``, as a column.
+def poisson_draw(mean, uniform):
+    """Copies at ``uniform`` (0 to 1) of the distribution with a mean up to LARGEST_MEAN, as a column.
 
     Counts the values whose cumulative probability lies at or below
     ``uniform``. The sum stops where the terms left over are smaller than the
     steps of ``uniform``.
     """
-    whole = F.greatest(F.floor(rate - LARGEST_MEAN), F.lit(0)).cast("double")
-    mean = rate - whole
     last = int(LARGEST_MEAN + 12 * math.sqrt(LARGEST_MEAN)) + 8
     # State: term k of the distribution, its cumulative sum, copies so far.
     start = F.struct(F.exp(-mean).alias("term"), F.exp(-mean).alias("sum"), F.lit(0).alias("copies"))
-    counted = F.aggregate(
+    return F.aggregate(
         F.sequence(F.lit(1), F.lit(last)),
         start,
         lambda s, k: F.struct(
@@ -71,7 +70,6 @@ def poisson_copies(rate, uniform):
         ),
         lambda s: s["copies"],
     )
-    return (whole + counted).cast("int")
 
 
 def hashed_uniform(*cols, seed: int):
@@ -79,6 +77,17 @@ def hashed_uniform(*cols, seed: int):
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *cols), 11) / F.lit(float(1 << 53))
 
 
+def poisson_copies(rate, *cols, seed: int):
+    """Copies of a row, Poisson distributed with mean ``rate``, that depend on the columns and the seed alone."""
+    parts = F.ceil(rate / LARGEST_MEAN).cast("int")
+    drawn = F.aggregate(
+        F.sequence(F.lit(1), parts),
+        F.lit(0),
+        lambda copies, part: copies + poisson_draw(rate / parts, hashed_uniform(*cols, part, seed=seed)),
+    )
+    return F.when(rate > LARGEST_MEAN, drawn).otherwise(poisson_draw(rate, hashed_uniform(*cols, seed=seed)))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame | None = None,
@@ -101,7 +110,7 @@ def mix_sources(
     few = len(rates.take(BROADCAST_SOURCES + 1)) <= BROADCAST_SOURCES
     columns = [c for c in docs.columns if c != "copy_no"]
     rated = docs.join(F.broadcast(rates) if few else rates, F.col(source_col).eqNullSafe(F.col("_source")))
-    copies = poisson_copies(F.col("_rate"), hashed_uniform(F.col(id_col), seed=seed))
+    copies = poisson_copies(F.col("_rate"), F.col(id_col), seed=seed)
     repeated = rated.withColumn("_copies", copies).where("_copies > 0").withColumn(
         "copy_no", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
     )

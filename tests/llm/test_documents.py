@@ -5,6 +5,7 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from latewing.llm import imatch, licenses, mixing, neighbours, packing, quality_crf, sharding, simhash
 
@@ -71,6 +72,13 @@ def test_poisson_copies(spark, docs, none):
     assert mixing.mix_sources(docs).columns == [*docs.columns, "copy_no"] and mixing.mix_sources(none).count() == 0
 
 
+@pytest.mark.parametrize("rate", [0.0, 3.0, 16.0, 40.0, 100.0])
+def test_copies_vary_as_much_as_their_mean(spark, rate):
+    copies = mixing.poisson_copies(F.lit(rate), F.col("id"), seed=3).alias("n")
+    mean, variance = spark.range(20_000).select(copies).selectExpr("avg(n)", "var_pop(n)").first()
+    assert abs(mean - rate) <= 0.03 * rate and abs(variance - rate) <= 0.06 * rate
+
+
 def test_quality_is_learned(spark, docs):
     rnd = random.Random(1)
     plain = [t.capitalize() + "." for t in _texts(160, 7)]
