@@ -4,17 +4,11 @@
   (streaming de-duplication with checkpointed state; an optional watermark on
   ``received_at`` bounds the state, since redeliveries are exact copies).
 * ``quarantine_stream`` - rejected requests with their ordered errors.
-* ``drift_stream`` - valid requests with the rolling distance window, kept in
-  ``applyInPandasWithState`` state (the last N-1 distances, the position and
-  the highest request_id seen), so the window continues across micro-batches
-  and restarts. The window is global by default, which serialises the state
-  on one key per (bounded) micro-batch; pass ``keys`` (e.g. the origin
-  airport) to spread it, or use ``window_batches.start_drift_batches``, which
-  keeps the global window distributed inside each micro-batch.
-* ``scored_stream`` - drift stream scored with the served model's terms via
-  stream-static broadcast joins.
-* ``event_stream`` and ``counter_stream`` - monitoring events and running
-  counters/gauges.
+* ``valid_stream`` - accepted requests with their typed fields.
+
+``window_batches.start_drift_batches`` adds the rolling distance window, which
+continues across micro-batches and restarts. ``jobs.start_scoring`` scores the
+requests with the served model and writes events and running totals.
 
 Rows are checked per row before de-duplication, so filters on the outcome
 sit above the streaming de-duplication and are not inlined into the checks.
