@@ -89,16 +89,17 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     after, ``near_next`` that of the two documents.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = neighbours.with_next(docs, "doc_id", "text")
+    # Ids may be null or repeated, so rows have a key of their own.
+    pairs = neighbours.with_next(docs.withColumn("row", F.monotonically_increasing_id()), "doc_id", "text", "row")
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
-    texts = pairs.select("doc_id", "next_doc_id", length.cast("long").alias("n_chars"), "text", edited.alias("edited"))
+    texts = pairs.select("row", "next_row", "doc_id", length.cast("long").alias("n_chars"), "text", edited.alias("edited"))
     texts = texts.withColumn("sha256", F.unhex(F.sha2("edited", 256)))
     found = imatch.fingerprints(texts, docs, {"text": "fingerprint", "edited": "edited_fingerprint"})
     found = imatch.cut(found)
-    following = found.select(F.col("doc_id").alias("_next"), F.col("fingerprint").alias("next_fingerprint"))
-    return found.join(following, F.col("next_doc_id") == F.col("_next")).select(
+    following = found.select(F.col("row").alias("_next"), F.col("fingerprint").alias("next_fingerprint"))
+    return found.join(following, F.col("next_row") == F.col("_next"), "left").select(
         "doc_id",
         "n_chars",
         F.lower(F.hex("sha256")).alias("edited_sha256"),

@@ -20,7 +20,7 @@ def with_next(rows: DataFrame, id_col: str, *carried: str) -> DataFrame:
     The rows are shuffled once, into ranges of ids of about equal size; the
     highest row of each range also goes to the range above, as the last row's
     next one there. Null ids come last, and rows with equal ids are ordered by
-    a hash of their carried columns.
+    a hash of the first carried column, then by the others.
     """
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(LOWEST))
     keys = rows.select(key.alias("key"))
@@ -36,6 +36,6 @@ def with_next(rows: DataFrame, id_col: str, *carried: str) -> DataFrame:
     homes = F.when(F.get(F.lit(bounds), own) == F.col("_key"), F.array(own, F.pmod(own + 1, F.lit(len(bounds))))).otherwise(F.array(own))
     dealt = rows.withColumn("_key", key).withColumn("_range", range_of(F.col("_key"), bounds))
     dealt = dealt.select("*", F.posexplode(homes).alias("_guest", "_home"))
-    order = Window.partitionBy("_home").orderBy("_guest", F.desc("_key"), F.xxhash64(*carried) if carried else F.lit(0))
+    order = Window.partitionBy("_home").orderBy("_guest", F.desc("_key"), *[F.xxhash64(c) for c in carried[:1]], *carried[1:])
     following = [F.lead(c).over(order).alias(f"next_{c}") for c in (id_col, *carried)]
     return dealt.select(*rows.columns, "_guest", *following).where("_guest = 0").drop("_guest")

@@ -7,7 +7,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from latewing.llm import imatch, licenses, mixing, neighbours, packing, quality_crf, sharding, simhash
+from latewing.llm import corpus, imatch, licenses, mixing, neighbours, packing, quality_crf, sharding, simhash
 
 DOCS = "doc_id long, text string, source string, component string"
 
@@ -140,6 +140,14 @@ def test_next_row_and_fingerprints(spark, docs, none):
     assert neighbours.with_next(none, "doc_id", "text").count() == 0
 
 
+def test_every_document_keeps_a_row(spark, tmp_path):
+    rows = [(1, "one text"), (2, "another text"), (None, "no id"), (None, "no id"), (None, "no id"), (4, "last text"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = corpus.document_fingerprints(spark, str(tmp_path)).collect()
+    assert sorted(str(r["doc_id"]) for r in got) == sorted(str(i) for i, _ in rows)
+    assert all(r["near_next"] is not None for r in got)
+
+
 @pytest.mark.parametrize("limit", [500, 4000, 10**9])
 def test_shards_fit_their_limit(spark, docs, none, limit):
     same = spark.createDataFrame([(7, "abcdefghij")] * 300, "doc_id long, text string")
