@@ -1,7 +1,7 @@
 """The corpus operators with production settings over a folder of stored tables.
 
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``documents``, ``embeddings``, ``pages`` and ``labels`` as ``<name>.parquet``.
+``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels`` as ``<name>.parquet``.
 Tokenizer files are looked up in the folder that TOKENIZER_DIR names.
 """
 
@@ -16,13 +16,16 @@ from latewing.llm import (
     embedding_dedup,
     html_text,
     imatch,
+    lexical_search,
     licenses,
     mixing,
     neighbours,
     packing,
+    personal_data,
     quality_crf,
     sharding,
     simhash,
+    whitening,
 )
 from latewing.sources.tables import read_table
 
@@ -137,3 +140,29 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.array_max(F.concat(exact["score"], fuzzy["score"])), F.lit(0.0)).alias("score"),
         F.col("notices"),
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item, best first."""
+    found = lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the kinds that a pattern and a checksum settle, and where all spans are."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    settled = [kind.name for kind in (personal_data.EMAIL, personal_data.IP, personal_data.CARD, personal_data.PHONE)]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda name: F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *map(count, settled),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(settled))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitened coordinates of every embedding along the four leading components."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").cast("long"))
