@@ -9,8 +9,10 @@ needed, the fullest is closed. Memory is therefore the same for any input.
 from __future__ import annotations
 
 import base64
+import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from latewing.llm.lineage import cut
 
 # The byte-level vocabulary's split pattern: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White-space characters in a row that the fast encoding is spared.
+LONG_SPACE = 1000
 # Pieces that one task packs; enough that the sequences still open at its end don't count.
 PIECES_PER_TASK = 100_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -75,6 +79,27 @@ def load_encoding(ranks_path: str):
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def load_encoder(ranks_path: str) -> Callable[[str], list[int]]:
+    """The function from a text to its token ids, without special tokens added.
+
+    The tokenizer's own file lies beside the ranks, with the ending ``.json``.
+    It takes the texts that the faster encoding can't: those with long runs of
+    white space, on which that gives up, and those that spell out a special
+    token.
+    """
+    from tokenizers import Tokenizer
+
+    encoding = load_encoding(ranks_path)
+    tokenizer = Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json")
+    special = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    slow = re.compile("|".join([rf"\s{{{LONG_SPACE}}}", *special]))
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids if slow.search(text) else encoding.encode_ordinary(text)
+
+    return encode
+
+
 def token_pieces(
     docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -82,16 +107,16 @@ def token_pieces(
 
     Only the first piece of a cut document is shorter. Returns ``doc_id,
     piece, start, length, ids_crc32``; the checksum is that of the ids as
-    little-endian 32-bit numbers. ``ranks_path`` must be readable on every
-    executor.
+    little-endian 32-bit numbers. ``ranks_path`` and the tokenizer's file
+    beside it must be readable on every executor.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_path)
+        encode = load_encoder(ranks_path)
         for batch in batches:
             out = [[], [], [], [], []]
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids = encode(text.as_py() or "")
                 ids.append(end_id)
                 raw = memoryview(np.array(ids, "<u4").tobytes())
                 end = len(ids) % capacity or capacity

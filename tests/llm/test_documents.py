@@ -103,6 +103,19 @@ def test_quality_is_learned_from_whole_texts(spark):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_tokens_of_texts_that_fast_encoders_refuse(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer, encode = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), packing.load_encoder(f"{folder}/byte_bpe_50k.tiktoken")
+    texts = [" " * 2_000_000, "a" + " \n\t" * 500_000 + "b", "one<|endoftext|>two <|endoftext|>", "<|endof", "x" + " " * 999 + "y", "x" + "\u00a0" * 1001]
+    for text in texts:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert 50256 in encode(texts[2]) and 50256 not in encode(texts[3])
+    pieces = packing.token_pieces(spark.createDataFrame([(1, texts[0])], "doc_id long, text string"), f"{folder}/byte_bpe_50k.tiktoken")
+    assert pieces.agg(F.sum("length")).first()[0] == len(encode(texts[0])) + 1
+
+
 def test_packing_round_trip(spark, docs, none):
     import numpy as np
     from tokenizers import Tokenizer
