@@ -22,6 +22,8 @@ from latewing.llm.lineage import cut
 
 # Eigenvalues closer than this share of the largest form a cluster.
 CLUSTER = 1e-3
+# Vectors whose products a task adds up at least, so that its totals stay small beside them.
+VECTORS_PER_TASK = 4096
 # Components with a smaller share of the variance hold nothing but rounding errors.
 NO_VARIANCE = 1e-12
 
@@ -145,6 +147,7 @@ def _exact_sums(vectors: DataFrame) -> list[int]:
 
 def covariance(vectors: DataFrame, count: int, width: int, values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Covariance, with divisor ``count``, of what ``values`` makes of the vectors; centred before multiplying."""
+    vectors = vectors.coalesce(max(1, count // VECTORS_PER_TASK))
     sums = _added_up(vectors, width, lambda x: values(x).sum(0))
     mean = np.array([sums[i] for i in range(len(sums))]) / count
     size = len(mean)
