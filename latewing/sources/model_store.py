@@ -6,12 +6,18 @@ per standardised feature and one ``category`` row per one-hot category. The
 served model is the published one when present, else the latest (highest id)
 unpublished one.
 
+A store is a folder of such terms with numbered manifests, the newest of which
+says where each model's terms lie and which model is published.
+
 Fitted ``PipelineModel``s are saved with Spark ML's writer and exported to the
 same term layout, so one table can serve models trained anywhere.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -19,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from latewing.session import stored
+from latewing.sources import small_files
 
 TERMS_SCHEMA = T.StructType(
     [
@@ -103,35 +109,81 @@ def load_first_pipeline(candidates: list[str]) -> tuple[PipelineModel, str]:
     raise ModelNotFoundError("no model found; searched: " + ", ".join(candidates))
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """The models of a store: ``folders`` of terms by model id, and the ids of published ones."""
+
+    version: int
+    folders: dict[int, str]
+    published: list[int]
+
+
+def read_manifest(spark: SparkSession, path: str) -> Manifest:
+    """The store's newest manifest; an empty one when nothing has been stored."""
+    names = small_files.file_names(spark, f"{path}/manifests")
+    if not names:
+        return Manifest(0, {}, [])
+    found = json.loads(small_files.read_text(spark, f"{path}/manifests/{names[-1]}"))
+    return Manifest(int(names[-1].split(".")[0]), {int(k): v for k, v in found["folders"].items()}, found["published"])
+
+
+def _commit(spark: SparkSession, path: str, change: Callable[[Manifest], Manifest]) -> Manifest:
+    """Write the next manifest: ``change`` of the newest, made again if another writer was faster."""
+    while True:
+        new = change(read_manifest(spark, path))
+        text = json.dumps({"folders": new.folders, "published": new.published})
+        if small_files.create_text(spark, f"{path}/manifests/{new.version + 1:012}.json", text):
+            return new
+
+
 def write_terms(terms: DataFrame, path: str) -> None:
-    """Store models' terms, in place of earlier terms of the same models; other models stay."""
-    writer = terms.select([f.name for f in TERMS_SCHEMA.fields]).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("model_id").parquet(path)
+    """Store models' terms, in place of earlier terms of the same models; other models stay.
+
+    Terms go to a new folder, and no stored file is ever changed. They count
+    from the moment that a manifest lists them, so a stop at any point leaves
+    the store as it was, and jobs that read the earlier terms go on. A model is
+    published if any of its terms says so.
+    """
+    spark = terms.sparkSession
+    columns = [f.name for f in TERMS_SCHEMA.fields if f.name != "published"]
+    folder = uuid.uuid4().hex
+    terms.select(*columns, F.col("model_id").alias("model")).write.partitionBy("model").parquet(f"{path}/terms/{folder}")
+    flags = {r["model_id"]: r["published"] for r in terms.groupBy("model_id").agg(F.bool_or("published").alias("published")).collect()}
+
+    def change(now: Manifest) -> Manifest:
+        published = {i for i in now.published if i not in flags} | {i for i, flag in flags.items() if flag}
+        return Manifest(now.version, now.folders | {i: f"{folder}/model={i}" for i in flags}, sorted(published))
+
+    _commit(spark, path, change)
 
 
 def models(terms: DataFrame) -> DataFrame:
     """One row per stored model: id, path, whether it is published and its number of terms."""
-    return terms.groupBy("model_id", "model_path").agg(
-        F.bool_or("published").alias("published"), F.count(F.lit(1)).alias("terms")
+    return terms.groupBy("model_id").agg(
+        F.min("model_path").alias("model_path"), F.bool_or("published").alias("published"), F.count(F.lit(1)).alias("terms")
     )
 
 
 def publish_latest(spark: SparkSession, path: str) -> int:
     """Make the model with the highest id the only published one in the store; returns its id.
 
-    Only models whose flag changes are written, the new one first, so a run cut
-    short leaves a served model. Fails when the store holds no model.
+    Only a manifest is written, so terms are never touched, and until it is
+    there the earlier model is served. Fails when the store holds no model.
     """
-    terms = read_terms(spark, path)
-    latest = terms.agg(F.max("model_id")).first()[0]
-    if latest is None:
-        raise ModelNotFoundError(f"no trained model in {path}")
-    is_latest = F.col("model_id") == latest
-    for changed in (terms.where(is_latest & ~F.col("published")), terms.where(~is_latest & F.col("published"))):
-        # Cut from the files that the write replaces.
-        write_terms(stored(changed.withColumn("published", is_latest)), path)
-    return latest
+
+    def change(now: Manifest) -> Manifest:
+        if not now.folders:
+            raise ModelNotFoundError(f"no trained model in {path}")
+        return Manifest(now.version, now.folders, [max(now.folders)])
+
+    return _commit(spark, path, change).published[0]
 
 
 def read_terms(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TERMS_SCHEMA).parquet(path)
+    """The terms of all stored models, as the newest manifest lists them."""
+    now = read_manifest(spark, path)
+    if not now.folders:
+        return spark.createDataFrame([], TERMS_SCHEMA)
+    terms = spark.read.schema(TERMS_SCHEMA).parquet(*[f"{path}/terms/{folder}" for folder in now.folders.values()])
+    published = F.col("model_id").isin(now.published) if now.published else F.lit(False)
+    return terms.withColumn("published", published)
