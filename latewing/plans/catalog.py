@@ -20,7 +20,7 @@ from latewing.operators import prepare as P
 from latewing.operators import sketches as SK
 from latewing.operators import split as SP
 from latewing.operators import validation as V
-from latewing.operators.scoring import load_term_model, score
+from latewing.operators.scoring import BROADCAST_TERMS_LIMIT, load_term_model, score
 from latewing.operators import training as TR
 from latewing.plans import jobs as JB
 from latewing.plans.scoring import run_scoring, score_requests_job
@@ -280,8 +280,9 @@ def ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days between flight and load per carrier, with the share of lines loaded by then."""
     flown = F.try_to_date(F.format_string("%04d-%02d-%02d", "YEAR", "MONTH", "DAY"), "yyyy-MM-dd")
     airline = F.nullif(F.upper(F.regexp_replace("AIRLINE", r"^\s+|\s+$", "")), F.lit(""))
+    loaded_on = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
     lines = TB.flight_records(spark, base_dir).where("YEAR IS NOT NULL AND MONTH IS NOT NULL AND DAY IS NOT NULL")
-    lags = lines.select(airline.alias("AIRLINE"), F.date_diff(F.to_date("ingested_at"), flown).alias("lag_days"))
+    lags = lines.select(airline.alias("AIRLINE"), F.date_diff(loaded_on, flown).alias("lag_days"))
     counts = lags.where("lag_days IS NOT NULL").groupBy("AIRLINE", "lag_days").agg(F.count("*").alias("lines"))
     carrier = Window.partitionBy("AIRLINE")
     loaded = F.sum("lines").over(carrier.orderBy("lag_days")) / F.sum("lines").over(carrier)
@@ -311,14 +312,15 @@ def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 def unseen_category_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of valid requests whose code has no category term in the served model.
 
-    One pass: each code column is looked up in the model's category terms by a
-    broadcast left join, and one aggregate counts the misses of all three.
+    One pass: each code column is looked up in the model's category terms, and
+    one aggregate counts the misses of all three.
     """
     model = _served(spark, base_dir)
     flagged = request_to_features(spark, base_dir)
     for c in CATEGORICAL:
         lookup = model.categories[c].where(F.col(f"_k_{c}").isNotNull()).select(F.col(f"_k_{c}"), F.lit(True).alias(f"_seen_{c}"))
-        flagged = flagged.join(F.broadcast(lookup), flagged[c] == lookup[f"_k_{c}"], "left").drop(f"_k_{c}")
+        lookup = F.broadcast(lookup) if model.category_counts[c] <= BROADCAST_TERMS_LIMIT else lookup
+        flagged = flagged.join(lookup, flagged[c] == lookup[f"_k_{c}"], "left").drop(f"_k_{c}")
     agg = flagged.agg(
         F.count(F.lit(1)).alias("requests"),
         *[F.count_if(F.col(f"_seen_{c}").isNull()).alias(f"_miss_{c}") for c in CATEGORICAL],
@@ -448,11 +450,11 @@ def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Experiment configurations with normalised class weights, appended to a runs table."""
-    runs = TR.run_records(TB.experiment_configs(spark, base_dir))
-    path = f"{work_dir(spark, 'run_records')}/runs"
-    runs.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    """The recorded runs of the experiment configurations: names and parameters, weights normalised."""
+    out = work_dir(spark, "run_records")
+    JB.prepare_job(TB.flight_records(spark, base_dir), out)
+    JB.experiment_sweep(spark, out, TB.experiment_configs(spark, base_dir), out)
+    return JB.read_runs(spark, out).select(F.col("model_id").alias("config_id"), "run_name", "c", "max_iter", "class_weight")
 
 
 def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
