@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from latewing.schema import DELAY, FEATURES, LATE_MINUTES, TARGET
 
 KEY = "row_id"
+# Bits by which a search for the n-th value narrows its range in one step.
+STEP_BITS = 10
 
 
 def operated(df: DataFrame) -> DataFrame:
@@ -46,36 +48,30 @@ def labelled_rows(df: DataFrame, key: str | None = KEY) -> DataFrame:
     return out.select(*[F.col(c) for c in cols]).withColumn(TARGET, F.col(TARGET).cast("int"))
 
 
-def nth_smallest(df: DataFrame, col: str, n: int, target_rows_per_bucket: int = 1 << 20) -> object | None:
-    """The n-th smallest value of a unique integer column, found without a global sort.
+def nth_smallest(df: DataFrame, col: str, n: int, most_rows: int = 1 << 20) -> int | None:
+    """The n-th smallest value of a unique whole-number column, found without a global sort.
 
-    Values are counted in range buckets; only the bucket holding the n-th value
-    is ordered, so the work stays spread over all tasks and the driver sees a
-    handful of numbers.
+    Values are counted by their leading bits, then only the range that holds
+    the n-th one is counted again by the bits that follow, until it has at most
+    ``most_rows`` rows to be sorted. Each step reads about a thousandth of the
+    range before it, and values far from all others cost one step at most.
     """
-    if n <= 0:
+    lo, hi, count = df.agg(F.min(col), F.max(col), F.count(col)).first()
+    if n <= 0 or not count:
         return None
-    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
-    if stats["n"] == 0:
-        return None
-    if stats["n"] <= n:
-        return stats["hi"]
-    lo, hi, total = stats["lo"], stats["hi"], stats["n"]
-    buckets = max(1, -(-total // target_rows_per_bucket))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    bucket = F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("long")
-    counts = df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
-    running = counts.withColumn("upto", F.sum("c").over(_running_window("b")))
-    hit = running.where(F.col("upto") >= n).orderBy("b").select("b", "c", "upto").first()
-    within = n - (hit["upto"] - hit["c"])
-    rows = df.where(bucket == F.lit(hit["b"])).select(col).orderBy(col).limit(within)
-    return rows.agg(F.max(col)).first()[0]
-
-
-def _running_window(order: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if count <= n:
+        return hi
+    rows, shift = df.select(col).where(F.col(col).isNotNull()), (hi - lo).bit_length()
+    while count > most_rows and shift:
+        shift = max(0, shift - STEP_BITS)
+        leading = F.shiftright(F.col(col).cast("long"), shift)
+        counts = rows.groupBy(leading.alias("leading")).count().orderBy("leading")
+        for part, count in counts.collect():  # one more than 2 ** STEP_BITS ranges at most
+            if n <= count:
+                break
+            n -= count
+        rows = rows.where(F.col(col).between(part << shift, ((part + 1) << shift) - 1))
+    return rows.orderBy(col).limit(n).agg(F.max(col)).first()[0]
 
 
 def head_lines(df: DataFrame, sample_size: int | None, key: str = KEY) -> DataFrame:

@@ -22,7 +22,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewing.functions.ranges import range_of
+from latewing.functions.ranges import even_bounds, range_of
 
 # Bucket tables above this many rows are joined with a shuffle instead of a broadcast.
 BROADCAST_ROWS_LIMIT = 2_000_000
@@ -43,7 +43,7 @@ def trailing_sum(
 
     ``window_sum`` sums ``value_col`` over the last ``size`` rows of the key
     up to and including the current one; ``window_rows`` is how many rows that
-    frame holds (``least(pos, size)``). ``order_col`` must be unique within a key.
+    frame holds (``least(pos, size)``). ``order_col`` holds whole numbers, unique within a key.
     ``df`` is read three times (bounds, bucket counts, rows), so pass stored rows.
     """
     keys = list(keys or [])
@@ -57,8 +57,7 @@ def trailing_sum(
         )
     # Bounds at even shares of the rows, so that gaps in the order leave no bucket overfull.
     buckets = max(LEAST_BUCKETS, math.ceil(stats["n"] / rows_per_bucket))
-    shares = [k / buckets for k in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(order_col, shares, 100 * buckets)).first()[0]
+    bounds = even_bounds(df, order_col, buckets)
     with_bucket = df.withColumn("_bucket", range_of(F.col(order_col), bounds).cast("long"))
 
     counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))

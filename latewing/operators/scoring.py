@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewing.schema import CATEGORICAL, NUMERIC
-from latewing.sources.model_store import ModelChoice, choose_served_model
+from latewing.operators.metrics import confusion_aggs
+from latewing.schema import CATEGORICAL, NUMERIC, TARGET
+from latewing.sources.model_store import ModelChoice, ModelNotFoundError, choose_served_model
 
 # Category terms per column above which the lookup is not broadcast.
 BROADCAST_TERMS_LIMIT = 2_000_000
@@ -105,3 +106,55 @@ def score(df: DataFrame, model: TermModel) -> DataFrame:
         .withColumn("prediction", (F.col("_margin") > 0).cast("int"))
         .drop("_margin")
     )
+
+
+class DamagedModelError(ValueError):
+    """A stored model lacks terms that scoring needs."""
+
+
+def compare_models(labelled: DataFrame, terms: DataFrame, model_paths: list[str]) -> DataFrame:
+    """How the models stored under ``model_paths`` do on the same rows, which are read once.
+
+    Each code is looked up once and gives its weights in all models, so the
+    scan and the joins are those of a single model. Returns ``model_path,
+    published, rows`` and the confusion counts. A path without a model is an
+    error, as is a model without an intercept or with a term that has no
+    number; both name the path.
+    """
+    paths = list(dict.fromkeys(model_paths))
+    mine = terms.where(F.col("model_path").isin(paths))
+    usable = F.col("weight").isNotNull() & ((F.col("term") != "numeric") | (F.col("center").isNotNull() & (F.col("scale") != 0)))
+    about = mine.groupBy("model_path").agg(
+        F.bool_or("published").alias("published"),
+        (F.count_if(F.col("term") == "intercept") > 0).alias("whole"),
+        (F.count_if(~F.coalesce(usable, F.lit(False))) > 0).alias("broken"),
+    )
+    found = {r["model_path"]: r for r in about.collect()}  # one row per model
+    if missing := [path for path in paths if path not in found]:
+        raise ModelNotFoundError("no saved model: " + ", ".join(missing))
+    if damaged := [path for path in paths if not found[path]["whole"] or found[path]["broken"]]:
+        raise DamagedModelError("damaged model: " + ", ".join(damaged))
+    small = mine.where((F.col("term") == "intercept") | ((F.col("term") == "numeric") & F.col("column_name").isin(NUMERIC))).collect()
+    margins = []
+    for path in paths:
+        own = [r for r in small if r["model_path"] == path]
+        margin = F.lit(float(sum(r["weight"] for r in own if r["term"] == "intercept")))
+        for r in own:
+            if r["term"] == "numeric":
+                margin = margin + F.lit(r["weight"]) * ((F.col(r["column_name"]).cast("double") - F.lit(r["center"])) / F.lit(r["scale"]))
+        margins.append(margin)
+    rows = labelled.select(TARGET, *CATEGORICAL, F.array(*margins).alias("_margins"))
+    for column in CATEGORICAL:
+        codes = mine.where((F.col("term") == "category") & (F.col("column_name") == column)).groupBy(F.col("category").alias("_code"))
+        weights = [F.coalesce(F.sum(F.when(F.col("model_path") == path, F.col("weight"))), F.lit(0.0)) for path in paths]
+        lookup = codes.agg(F.array(*weights).alias("_weights"))
+        if lookup.count() <= BROADCAST_TERMS_LIMIT // len(paths):
+            lookup = F.broadcast(lookup)
+        added = F.when(F.col("_weights").isNull(), F.col("_margins")).otherwise(F.zip_with("_margins", "_weights", lambda margin, weight: margin + weight))
+        rows = rows.join(lookup, F.col(column) == F.col("_code"), "left").withColumn("_margins", added).drop("_code", "_weights")
+    predicted = rows.select(TARGET, F.posexplode("_margins").alias("_model", "_margin")).withColumn("prediction", (F.col("_margin") > 0).cast("int"))
+    counts = {r["_model"]: r for r in predicted.groupBy("_model").agg(F.count("*").alias("rows"), *confusion_aggs()).collect()}
+    nothing = {"rows": 0, "tp": 0, "fp": 0, "fn": 0, "tn": 0}
+    out = [(path, found[path]["published"], *(counts.get(i, nothing)[name] for name in nothing)) for i, path in enumerate(paths)]
+    schema = "model_path string, published boolean, rows long, tp long, fp long, fn long, tn long"
+    return labelled.sparkSession.createDataFrame(out, schema)

@@ -416,6 +416,11 @@ def csv_scan_projected(spark: SparkSession, base_dir: str) -> DataFrame:
     return CL.parse_exports(lines)
 
 
+def profile_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each column of each export file holds: missing, numeric and distinct values."""
+    return CL.profile_columns(TB.csv_lines(spark, base_dir))
+
+
 def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the exports into a raw table twice; the second run finds nothing new."""
     work = work_dir(spark, "csv_ingest")

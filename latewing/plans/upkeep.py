@@ -5,8 +5,6 @@ Each entry point takes ``(spark, base_dir)`` like those of ``latewing.plans.cata
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,21 +32,12 @@ def monthly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_saved_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every saved model on the same labelled flights; each one's metrics and report are written."""
-    out = work_dir(spark, "compare_saved_models")
     terms = TB.model_terms(spark, base_dir)
-    labelled = P.labelled_rows(TB.flight_records(spark, base_dir))
-    rows = labelled.count()
-    published = terms.groupBy("model_path").agg(F.bool_or("published").alias("published")).collect()
-    quality = []
-    for number, model in enumerate(published):
-        path = model["model_path"]
-        mine = terms.where(F.col("model_path") == path)
-        metrics = JB.evaluate_job(labelled, mine, f"{out}/{number}", [path])
-        about = [F.lit(path).alias("model_path"), F.lit(model["published"]).alias("published"), F.lit(rows).cast("long").alias("rows")]
-        quality.append(metrics.select(*about, "*"))
-    if not quality:
+    paths = [r["model_path"] for r in terms.select("model_path").distinct().collect()]  # one row per model
+    if not paths:
         raise MS.ModelNotFoundError(f"no saved model in {TB.table_path(base_dir, TB.MODEL_TERMS)}")
-    return reduce(DataFrame.unionByName, quality)
+    labelled = P.labelled_rows(TB.flight_records(spark, base_dir))
+    return JB.compare_terms(labelled, terms, paths, work_dir(spark, "compare_saved_models"))
 
 
 def publish_model(spark: SparkSession, base_dir: str) -> DataFrame:

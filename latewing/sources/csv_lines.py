@@ -26,6 +26,9 @@ NULL_TOKENS = ["", "NA", "N/A", "NULL", "nan", "NaN"]
 # File tables with more rows than this are joined with a shuffle instead of a broadcast.
 HEADER_BROADCAST_LIMIT = 1_000_000
 
+# Lines whose quotes are counted together.
+BLOCK_LINES = 100_000
+
 
 class MissingColumnsError(ValueError):
     """A file lacks required columns."""
@@ -42,28 +45,76 @@ _CSV_LINE = {
 
 
 def read_export_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of CSV files, folders or globs as ``file_id, file_name, line_no, line``.
+    """The records of CSV files, folders or globs as ``file_id, file_name, line_no, line``.
 
     Files are numbered from 1 in the order of their paths, however these are
     given. Large files are read in blocks by many tasks: a line's number is
     its place in the block after the lines of the blocks before it, so no line
-    is moved or sorted. A quoted field must not contain a line break.
+    is moved or sorted. The files are read once, so a number never depends on
+    how two reads cut them. Fields with line breaks are kept whole
+    (``whole_records``).
     """
-    text = spark.read.text(list(dict.fromkeys(paths))).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_at"),
-        F.col("value").alias("line"),
+    text = stored(
+        spark.read.text(list(dict.fromkeys(paths))).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_at"),
+            F.col("value").alias("line"),
+        )
     )
     sizes = text.groupBy("file_name", "_start").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
     earlier = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_start")) - F.col("_lines")
     # One row per block, so numbering the files in one task stays small.
     file_id = F.dense_rank().over(Window.orderBy("file_name")).cast("long")
-    blocks = stored(sizes.select("file_name", "_start", "_first", earlier.alias("_earlier"), file_id.alias("file_id")))
-    if blocks.count() <= HEADER_BROADCAST_LIMIT:
-        blocks = F.broadcast(blocks)
+    blocks = small_side(stored(sizes.select("file_name", "_start", "_first", earlier.alias("_earlier"), file_id.alias("file_id"))))
     line_no = (F.col("_at") - F.col("_first") + F.col("_earlier") + 1).cast("int")
-    return text.join(blocks, ["file_name", "_start"]).select("file_id", "file_name", line_no.alias("line_no"), "line")
+    lines = text.join(blocks, ["file_name", "_start"]).select("file_id", "file_name", line_no.alias("line_no"), "line")
+    return whole_records(lines)
+
+
+def small_side(table: DataFrame) -> DataFrame:
+    """``table`` to be broadcast in joins, unless it has too many rows for that."""
+    return F.broadcast(table) if table.count() <= HEADER_BROADCAST_LIMIT else table
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """The lines of CSV files, joined where a quoted field runs on over line breaks.
+
+    A line starts inside a quoted field when an odd number of quotes stands
+    before it. Quotes are counted per block of lines, running sums over the
+    blocks tell what each starts with, and only lines that belong to longer
+    records are brought together; all others stay where they are. A record
+    keeps the number of its first line, a file's first record gets number 1.
+    Empty lines outside quotes are dropped. A quote that is never closed makes
+    one record of the rest of its file.
+    """
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    marked = lines.select("*", F.floor(F.col("line_no") / BLOCK_LINES).alias("_block"), (quotes % 2).alias("_odd"))
+    blocks = marked.groupBy("file_id", "_block").agg(
+        F.sum("_odd").alias("_own"),
+        F.min(F.when(F.col("line") != "", F.col("line_no"))).alias("_first"),
+        F.max("line_no").alias("_last"),
+    )
+    file = Window.partitionBy("file_id")
+    before = (F.sum("_own").over(file.orderBy("_block")) - F.col("_own")).alias("_before")
+    index = stored(blocks.select("file_id", "_block", "_own", before, F.min("_first").over(file).alias("_first"), F.max("_last").over(file).alias("_last")))
+    starts = small_side(index.groupBy("file_id").agg(F.min("_first").alias("_first")))
+    line_no = F.when(F.col("line_no") == F.col("_first"), 1).otherwise(F.col("line_no")).cast("int").alias("line_no")
+    numbered = lambda records: records.join(starts, "file_id").select("file_id", "file_name", line_no, "line")
+    if index.where("_own > 0").isEmpty():
+        return numbered(lines.where("line <> ''"))
+    # Each second line with an odd number of quotes ends what the one before began.
+    place = F.col("_before") + F.row_number().over(Window.partitionBy("file_id", "_block").orderBy("line_no")) - 1
+    turns = marked.where("_odd = 1").join(small_side(index.where("_own > 0")), ["file_id", "_block"])
+    spans = turns.select("file_id", "line_no", "_last", F.floor(place / 2).alias("_span")).groupBy("file_id", "_span").agg(
+        F.min("line_no").alias("_from"), F.when(F.count("*") == 2, F.max("line_no")).otherwise(F.max("_last")).alias("_to")
+    )
+    members = small_side(stored(spans.select("file_id", "_from", F.explode(F.sequence("_from", "_to")).alias("line_no"))))
+    parts = lines.join(members, ["file_id", "line_no"]).groupBy("file_id", "file_name", "_from")
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    joined = parts.agg(F.array_join(F.transform(in_order, lambda part: part["line"]), "\n").alias("line"))
+    alone = lines.where("line <> ''").join(members, ["file_id", "line_no"], "left_anti")
+    return numbered(alone.select("file_id", "file_name", "line_no", "line").union(joined.select("file_id", "file_name", "_from", "line")))
 
 
 def header_width(lines: DataFrame) -> int:
@@ -169,9 +220,7 @@ def parse_exports(lines: DataFrame, required: list[str] = RAW_REQUIRED) -> DataF
     complete = F.lit(True)
     for c in required:
         complete = complete & (F.col(f"_pos_{c}") > 0)
-    pos = pos.where(complete)
-    if pos.count() <= HEADER_BROADCAST_LIMIT:
-        pos = F.broadcast(pos)
+    pos = small_side(pos.where(complete))
     data = lines.where(F.col("line_no") > 1).select(
         "file_id", "line_no", split_fields(F.col("line"), width).alias("_fields")
     )
@@ -181,3 +230,41 @@ def parse_exports(lines: DataFrame, required: list[str] = RAW_REQUIRED) -> DataF
         "line_no",
         *[_typed(F.try_element_at("_fields", F.col(f"_pos_{c}")), RAW_TYPES[c]).alias(c) for c in required],
     )
+
+
+def profile_columns(lines: DataFrame) -> DataFrame:
+    """What each column of each CSV file holds, from its lines.
+
+    One row per file and header column: ``file_id, position`` (from 1),
+    ``column_name, records, missing`` (absent, empty or a token for a missing
+    value) and, of the other values, how many are ``numeric`` (plain decimal
+    numbers) and how many ``distinct_values`` there are. Values are counted
+    before they are brought together, so one that fills a column is no burden.
+    """
+    records = stored(whole_records(lines))
+    # A last field of its own shows where a header ends, as empty names are read as null.
+    width = header_width(records) + 1
+    end = "\u0001"
+    names = headers(records.withColumn("line", F.concat("line", F.lit(f",{end}"))), width)
+    columns = names.select("file_id", F.slice("names", F.lit(1), F.array_position("names", end).cast("int") - 1).alias("names"))
+    fields = records.where("line_no > 1").select("file_id", split_fields(F.col("line"), width).alias("fields"))
+    placed = fields.join(small_side(columns), "file_id").select(
+        "file_id", F.posexplode(F.slice("fields", F.lit(1), F.size("names"))).alias("at", "value")
+    )
+    value = F.when(~F.col("value").isin(NULL_TOKENS), F.col("value"))
+    values = placed.groupBy("file_id", "at", value.alias("value")).agg(F.count("*").alias("n"))
+    known = F.col("value").isNotNull()
+    counts = values.groupBy("file_id", "at").agg(
+        F.sum("n").alias("records"),
+        F.sum(F.when(~known, F.col("n"))).alias("missing"),
+        F.sum(F.when(F.col("value").rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), F.col("n"))).alias("numeric"),
+        F.count_if(known).alias("distinct_values"),
+    )
+    listed = columns.select("file_id", F.posexplode("names").alias("at", "name"))
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return listed.join(counts, ["file_id", "at"], "left").select(
+        "file_id",
+        (F.col("at") + 1).alias("position"),
+        F.coalesce("name", F.lit("")).alias("column_name"),
+        *map(zero, ["records", "missing", "numeric", "distinct_values"]),
+    )

@@ -55,7 +55,7 @@ def test_limit_comes_before_filter(spark):
 def test_nth_smallest_across_buckets(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("k"))
     for n in (1, 17, 2500, 4999, 5000):
-        assert P.nth_smallest(df, "k", n, target_rows_per_bucket=100) == (n - 1) * 7 + 3
+        assert P.nth_smallest(df, "k", n, most_rows=100) == (n - 1) * 7 + 3
 
 
 def test_quotas_follow_largest_remainder():
@@ -93,3 +93,12 @@ def test_split_is_independent_of_partitioning_and_buckets(spark):
     assert a == b
     test_rows = [k for k, v in a.items() if v == "test"]
     assert len(test_rows) == 600
+
+
+def test_nth_smallest_among_far_away_values(spark):
+    values = [-(2**63), *range(-500, 500), 10**15, *range(10**15 + 5, 10**15 + 900), 2**63 - 1]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "k long").repartition(4)
+    for most in (1, 50):
+        for n in (1, 2, 700, 1001, 1002, 1500, len(values) - 1, len(values), len(values) + 5):
+            assert P.nth_smallest(df, "k", n, most_rows=most) == values[min(n, len(values)) - 1]
+    assert P.nth_smallest(df, "k", 0) is None and P.nth_smallest(df.limit(0), "k", 3) is None

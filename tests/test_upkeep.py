@@ -4,8 +4,12 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from latewing.operators import metrics as ME
+from latewing.operators.scoring import DamagedModelError, load_term_model, score
 from latewing.plans import catalog, upkeep
+from latewing.plans import jobs as JB
 from latewing.sources import model_store as MS
 
 
@@ -30,6 +34,27 @@ def test_served_model_compares_as_it_evaluates(spark, sf0001):
     assert {r["rows"] for r in rows.values()} == {catalog.build_dataset(spark, sf0001).count()}
 
 
+def test_models_are_compared_by_path(spark, sf0001, tmp_path):
+    labelled, terms = catalog.build_dataset(spark, sf0001), catalog.TB.model_terms(spark, sf0001)
+    data, store = str(tmp_path / "labelled"), str(tmp_path / "store")
+    JB.CF.write_labelled_csv(labelled, data)
+    MS.write_terms(terms, store)
+    paths = [r["model_path"] for r in MS.models(terms).collect()]
+    got = JB.compare_saved(spark, paths[::-1], data, store, str(tmp_path / "out")).collect()
+    assert [r["model_path"] for r in got] == paths[::-1]
+    for r in got:
+        alone = terms.where(terms["model_path"] == r["model_path"])
+        scored = score(labelled, load_term_model(alone))
+        assert tuple(r)[3:] == tuple(ME.binary_metrics(scored).first())
+        report = spark.read.parquet(f"{tmp_path}/out/reports").where(F.col("model_path") == r["model_path"]).drop("model_path")
+        assert set(report.collect()) == set(ME.classification_report(scored).collect())
+    with pytest.raises(MS.ModelNotFoundError, match="models/none"):
+        JB.compare_saved(spark, [paths[0], "models/none"], data, store, str(tmp_path / "out"))
+    for broken in (terms.where("term <> 'intercept'"), terms.withColumn("scale", F.lit(None).cast("double"))):
+        with pytest.raises(DamagedModelError, match=paths[0]):
+            JB.compare_terms(labelled, broken, paths[:1], str(tmp_path / "out"))
+
+
 def test_export_lines_are_split_by_quota(spark, sf0001):
     got = upkeep.prepare_from_csv(spark, sf0001).toPandas()
     lines = catalog.P.labelled_rows(catalog.csv_scan_projected(spark, sf0001), key=None)
