@@ -21,7 +21,7 @@ from latewing.operators import validation as V
 from latewing.operators.scoring import load_term_model, score
 from latewing.plans.scoring import scored_columns
 from latewing.streaming import requests as R
-from latewing.streaming.window_batches import batch_folder, continue_drift
+from latewing.streaming.window_batches import BatchFolders, DriftTails, batch_folder
 
 
 @contextmanager
@@ -83,25 +83,29 @@ def start_scoring(
     own folders, so nothing counts twice.
     """
     model = load_term_model(terms)
+    tails, totals = DriftTails(f"{sinks.checkpoint}/drift_tail", keys), BatchFolders(sinks.totals)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         valid = D.with_anomalies(V.valid_features(batch))
-        drifted = continue_drift(valid, batch_id, f"{sinks.checkpoint}/drift_tail", keys)
+        drifted = tails.continue_drift(valid, batch_id)
         detail = score(drifted, model).withColumn("delay_risk", F.col("prediction")).persist()
         rejected = V.quarantined(batch)
-        before = spark.read.parquet(batch_folder(sinks.totals, batch_id - 1)) if batch_id else None
+        before = totals.read(spark, [batch_id - 1]).drop("batch_id") if batch_id else None
         outputs = {
             sinks.scored: scored_columns(detail, model.model_path, extra=("window_mean",)),
             sinks.quarantine: rejected,
-            sinks.totals: MO.totals(MO.outcomes(detail, rejected), before),
         }
         try:
             for path, rows in outputs.items():
                 rows.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+            totals.write(MO.totals(MO.outcomes(detail, rejected), before), batch_id)
             if events:
                 MO.write_events_json(MO.events(detail, rejected), batch_folder(sinks.events, batch_id))
+            # A replay of this micro-batch reads the totals of the one before.
+            totals.remove_before(spark, batch_id - 1)
+            tails.remove_unneeded(spark, batch_id)
         finally:
             detail.unpersist()
             batch.unpersist()
@@ -113,4 +117,5 @@ def start_scoring(
 
 def running_report(spark: SparkSession, sinks: ScoringSinks) -> DataFrame:
     """Counters and gauges over all requests of the stream so far, in one row."""
-    return MO.report_of(spark.read.parquet(sinks.totals).orderBy(F.desc("batch_id")).limit(1))
+    totals = BatchFolders(sinks.totals)
+    return MO.report_of(totals.read(spark, totals.ids(spark)[-1:]))

@@ -12,6 +12,7 @@ from latewing.plans.scoring import run_scoring
 from latewing.sources import tables as TB
 from latewing.streaming import jobs as SJ
 from latewing.streaming import requests as R
+from latewing.streaming import window_batches as WB
 from latewing.streaming.window_batches import drift_batch, start_drift_batches
 
 
@@ -100,3 +101,39 @@ def test_late_request_is_scored_on_arrival(spark):
     out, _ = drift_batch(rows(3, 5), tail, size=3)
     # The window of request 3 holds 2, 4 and 3; that of 5 holds 4, 3 and 5.
     assert {r["request_id"]: r["window_mean"] for r in out.collect()} == {3: 300.0, 5: 400.0}
+
+
+def test_tails_are_written_for_active_keys_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(WB, "SNAPSHOT_BATCHES", 4)
+    rnd = random.Random(3)
+    rows = [(i, rnd.randint(1, 9000), rnd.choice(["A", "B", None]) if i > 300 else f"K{i % 100}") for i in range(1, 601)]
+    schema = "request_id long, DISTANCE int, ORIGIN_AIRPORT string"
+    want = {tuple(r) for r in D.with_drift(spark.createDataFrame(rows, schema), ["ORIGIN_AIRPORT"]).select("request_id", "window_size", "window_mean").collect()}
+    got, tails = set(), WB.DriftTails(str(tmp_path), ["ORIGIN_AIRPORT"])
+    for batch_id in range(11):
+        if batch_id == 6:  # a restart, which also repeats the last micro-batch
+            tails = WB.DriftTails(str(tmp_path), ["ORIGIN_AIRPORT"])
+        for again in range(1 + (batch_id in (4, 5))):
+            part = [r for r in rows if (r[0] - 1) // 55 == batch_id]
+            drifted = tails.continue_drift(spark.createDataFrame(part, schema), batch_id)
+            found = {tuple(r) for r in drifted.select("request_id", "window_size", "window_mean").collect()}
+            written = tails.changed.read(spark, [batch_id]).select("ORIGIN_AIRPORT").distinct().count()
+            assert written == len({r[2] for r in part})
+        tails.remove_unneeded(spark, batch_id)
+        got |= found
+    assert got == want
+    assert tails.full.ids(spark)[-1] == 8 and [i for i in tails.changed.ids(spark) if i >= 6] == [9, 10]
+
+
+def test_report_reads_the_newest_totals(spark, tmp_path, sf0001):
+    terms = TB.model_terms(spark, sf0001)
+    sinks = SJ.ScoringSinks(*[str(tmp_path / name) for name in ("scored", "rejected", "events", "totals", "ckpt")])
+    rows = _bodies(60)
+    for i in range(6):
+        _write(spark, rows[10 * i : 10 * i + 10], str(tmp_path / "inbox" / f"{i}"))
+    query = SJ.start_scoring(R.read_request_stream(spark, str(tmp_path / "inbox" / "*"), 1), terms, sinks, events=False, partitions=2)
+    query.processAllAvailable()
+    query.stop()
+    assert SJ.running_report(spark, sinks).first()["requests_total"] == 60
+    left = WB.BatchFolders(sinks.totals).ids(spark)
+    assert len(left) == 2 and left[-1] >= 5
