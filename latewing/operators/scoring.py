@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewing.operators.metrics import confusion_aggs
-from latewing.schema import CATEGORICAL, NUMERIC, TARGET
+from latewing.schema import CATEGORICAL, FEATURES, NUMERIC, TARGET
 from latewing.sources.model_store import ModelChoice, ModelNotFoundError, choose_served_model
 
 # Category terms per column above which the lookup is not broadcast.
@@ -81,17 +81,40 @@ def numeric_margin(model: TermModel) -> Column:
     return expr
 
 
-def with_margin(df: DataFrame, model: TermModel) -> DataFrame:
-    """Add ``_margin`` to rows carrying the nine feature columns."""
+def with_category_weights(df: DataFrame, model: TermModel) -> DataFrame:
+    """Add ``_w_<column>``, the summed weight of each code column's value; 0 for values without a term."""
     out = df
-    margin = numeric_margin(model)
     for col in CATEGORICAL:
         lookup = model.categories[col]
         if model.category_counts[col] <= BROADCAST_TERMS_LIMIT:
             lookup = F.broadcast(lookup)
         out = out.join(lookup, out[col] == lookup[f"_k_{col}"], "left").drop(f"_k_{col}")
-        margin = margin + F.coalesce(F.col(f"_w_{col}"), F.lit(0.0))
-    return out.withColumn("_margin", margin).drop(*[f"_w_{c}" for c in CATEGORICAL])
+    return out.withColumns({f"_w_{col}": F.coalesce(F.col(f"_w_{col}"), F.lit(0.0)) for col in CATEGORICAL})
+
+
+def with_margin(df: DataFrame, model: TermModel) -> DataFrame:
+    """Add ``_margin`` to rows carrying the nine feature columns."""
+    margin = numeric_margin(model)
+    for col in CATEGORICAL:
+        margin = margin + F.col(f"_w_{col}")
+    return with_category_weights(df, model).withColumn("_margin", margin).drop(*[f"_w_{c}" for c in CATEGORICAL])
+
+
+def explained(df: DataFrame, model: TermModel, key: str) -> DataFrame:
+    """What each feature adds to a row's margin: ``key, feature, contribution, position``, strongest first.
+
+    Equal strengths keep the order of the features. With the intercept, the
+    contributions of a row add up to its margin.
+    """
+    parts = {column: F.lit(0.0) for column in FEATURES} | {column: F.col(f"_w_{column}") for column in CATEGORICAL}
+    for name, center, scale, weight in model.numeric:
+        parts[name] = parts[name] + F.lit(weight) * ((F.col(name).cast("double") - F.lit(center)) / F.lit(scale))
+    listed = [
+        F.struct((-F.abs(part)).alias("rank"), F.lit(i).alias("at"), F.lit(name).alias("feature"), part.alias("contribution"))
+        for i, (name, part) in enumerate(parts.items())
+    ]
+    ranked = with_category_weights(df, model).select(key, F.posexplode(F.sort_array(F.array(*listed))).alias("place", "part"))
+    return ranked.select(key, "part.feature", "part.contribution", (F.col("place") + 1).alias("position"))
 
 
 def probability_of(margin: Column) -> Column:

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewing.functions import json_fields as J
+from latewing.operators import calibration
 from latewing.operators import metrics as ME
 from latewing.operators import prepare as P
 from latewing.operators import validation as V
-from latewing.operators.scoring import load_term_model, score
+from latewing.operators.scoring import explained, load_term_model, score
 from latewing.plans import jobs as JB
-from latewing.schema import CATEGORICAL, NUMERIC, TARGET
+from latewing.schema import CATEGORICAL, FEATURES, NUMERIC, TARGET
 from latewing.session import work_dir
 from latewing.sources import model_store as MS
 from latewing.sources import tables as TB
@@ -48,20 +49,53 @@ def publish_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return MS.models(MS.read_terms(spark, store))
 
 
+def _reported_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label of every request whose last report gives one."""
+    reports = TB.read_table(spark, base_dir, "request_outcomes").groupBy("request_id").agg(
+        F.max_by(F.struct("ARRIVAL_DELAY", "CANCELLED", "DIVERTED"), F.struct("reported_at", "outcome_id")).alias("last")
+    )
+    return P.with_label(P.operated(reports.select("request_id", "last.*"))).select("request_id", TARGET)
+
+
 def live_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, how the served model's predictions compare with what the flights did by their last report."""
     checked = V.check_requests(TB.prediction_requests(spark, base_dir), detail=False).where("valid")
     scored = score(checked, load_term_model(TB.model_terms(spark, base_dir)))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
-    reports = TB.read_table(spark, base_dir, "request_outcomes").groupBy("request_id").agg(
-        F.max_by(F.struct("ARRIVAL_DELAY", "CANCELLED", "DIVERTED"), F.struct("reported_at", "outcome_id")).alias("last")
-    )
-    labels = P.with_label(P.operated(reports.select("request_id", "last.*"))).select("request_id", TARGET)
+    labels = _reported_labels(spark, base_dir)
     days = scored.select("request_id", day.alias("day"), "prediction").join(labels, "request_id", "left").groupBy("day")
     counts = days.agg(F.count("*").alias("scored"), F.count(TARGET).alias("labelled"), *ME.confusion_aggs())
     return counts.select("day", "scored", "labelled", *ME.metric_columns())
 
 
+def feedback_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New training rows: valid requests with the label that the last report on their flight gives."""
+    requests = V.valid_features(V.check_requests(TB.prediction_requests(spark, base_dir), detail=False))
+    return requests.join(_reported_labels(spark, base_dir), "request_id").select("request_id", *FEATURES, TARGET)
+
+
+def retrain_with_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The served model and one retrained with reported outcomes, judged on the newest requests."""
+    store, terms = f"{work_dir(spark, 'retrain_with_outcomes')}/models", TB.model_terms(spark, base_dir)
+    MS.write_terms(terms, store)
+    history = P.labelled_rows(TB.flight_records(spark, base_dir))
+    return JB.retrain(feedback_dataset(spark, base_dir), history, MS.read_terms(spark, store), store)
+
+
+def explain_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each feature adds to the served model's margin of every valid request, strongest first."""
+    requests = V.valid_features(V.check_requests(TB.prediction_requests(spark, base_dir), detail=False))
+    return explained(requests, load_term_model(TB.model_terms(spark, base_dir)), "request_id")
+
+
+def calibrate_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The correction of the served probabilities, learnt from all labelled flights and stored for scoring runs."""
+    path = f"{work_dir(spark, 'calibrate_probability')}/correction"
+    flights = P.labelled_rows(TB.flight_records(spark, base_dir))
+    calibration.learn(score(flights, load_term_model(TB.model_terms(spark, base_dir)))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _values(rows: DataFrame, live: bool) -> DataFrame:
     """One row per feature and value, numbers and codes in columns of their own."""
     numbers = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("number"), F.lit(None).cast("string").alias("code")) for c in NUMERIC]
