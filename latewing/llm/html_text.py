@@ -5,8 +5,9 @@ block. Prose has much text for each tag, menus and link lists little. The
 ratios are smoothed along the page, so a short paragraph between long ones is
 seen with them, and split into two clusters by a threshold. Regions of the page
 whose mean ratio reaches the threshold are the content and are returned whole.
-An article or main element speaks for a region, words such as "sidebar" in its
-class speak against it, unless it holds most of the page.
+An article or main element speaks for a region; words such as "sidebar" in its
+class speak against it, whatever its length. A table belongs to the region
+around it.
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ SKIPPED = frozenset(
     "button select textarea dialog menu".split()
 )
 # Elements that divide a page into regions.
-REGIONS = frozenset("html body main article section div td".split())
+REGIONS = frozenset("html body main article section div".split())
 # Elements that start a new line of text.
 BLOCKS = REGIONS | frozenset(
-    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr th caption figure figcaption "
+    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th caption figure figcaption "
     "address details summary hr hgroup fieldset".split()
 )
+# Elements that a stray end tag of something else closes nothing outside of.
+BOUNDS = REGIONS | SKIPPED | {"td"}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that HTML allows inside an open head; any other one ends it.
 IN_HEAD = frozenset("head title script style noscript template base link meta".split())
@@ -61,14 +64,15 @@ BESIDE = frozenset(
     "consent notice notices alert popup modal newsletter subscribe subscription signup login share sharing social related "
     "recommended pagination pager search complementary contentinfo".split()
 )
+# Words before them that make a name tell how the page is laid out instead.
+LAYOUT = frozenset("has have with without no hide show".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SMOOTHING_LINES = 2.0
 # What the ratio of a region in an article or main element is multiplied by.
 ARTICLE_WEIGHT = 2.0
-# The same for a region marked as something beside the main text.
+# The same for a region marked as something beside the main text, where no line's ratio counts for more than that of prose.
 BESIDE_WEIGHT = 0.125
-# A character in an article or main element counts so many times where the share of the page is taken.
-ARTICLE_SHARE = 4.0
+PROSE_RATIO = 40.0
 
 
 class PageLines(HTMLParser):
@@ -146,19 +150,22 @@ class PageLines(HTMLParser):
 
     @staticmethod
     def is_beside(attrs: list[tuple[str, str | None]]) -> bool:
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        return any(part.lower() in BESIDE for part in NAME_PARTS.findall(names))
+        names = [name for k, v in attrs if v and k in ("class", "id", "role") for name in v.split()]
+        parts = [[part.lower() for part in NAME_PARTS.findall(name)] for name in names]
+        return any(part and part[0] not in LAYOUT and not BESIDE.isdisjoint(part) for part in parts)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in SKIPPED:
             self.end_line()
         self.tags += not self.skipped
+        if not self.named[tag]:
+            return
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 self.leave(k)
                 break
-            if tag not in REGIONS and tag not in SKIPPED and self.open[k][0] in REGIONS | SKIPPED:
-                break  # a stray end tag closes nothing outside its region
+            if tag not in BOUNDS and self.open[k][0] in BOUNDS:
+                break
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
@@ -190,17 +197,27 @@ def threshold(values: np.ndarray) -> float:
     return found
 
 
-def beside_regions(page: PageLines, held: np.ndarray) -> np.ndarray:
-    """Which regions are marked, or inside a marked one, that holds less than half of the page.
+def beside_regions(page: PageLines) -> np.ndarray:
+    """Which regions are marked or inside a marked one.
 
-    ``held`` has the text of each region without the regions inside it.
+    When all article and main elements of a page are inside marked regions, the
+    marks around them say nothing.
     """
-    total = held.sum()
-    for r in range(len(held) - 1, 0, -1):
-        held[page.parents[r]] += held[r]
-    beside = np.zeros(len(held), bool)
-    for r in range(1, len(held)):
-        beside[r] = beside[page.parents[r]] or (r in page.marked and 2 * held[r] < total)
+    count = len(page.parents)
+    marked, holds = np.zeros(count, bool), np.zeros(count, bool)
+    marked[list(page.marked)] = True
+    inside = marked.copy()
+    for r in range(1, count):
+        inside[r] |= inside[page.parents[r]]
+    articles = list(page.article_regions)
+    if not articles or not inside[articles].all():
+        return inside
+    holds[articles] = True
+    for r in range(count - 1, 0, -1):
+        holds[page.parents[r]] |= holds[r]
+    beside = marked & ~holds
+    for r in range(1, count):
+        beside[r] |= beside[page.parents[r]]
     return beside
 
 
@@ -216,13 +233,15 @@ def main_text(html: str | None) -> str:
     region = np.array([r for _, _, r in page.lines])
     in_article = np.zeros(len(page.parents), bool)
     in_article[list(page.article_regions)] = True
-    beside = beside_regions(page, np.bincount(region, sizes * np.where(in_article[region], ARTICLE_SHARE, 1), len(page.parents)))
+    beside = beside_regions(page)
     # What stands beside the text neither borrows from the ratios of its neighbours nor lends to them.
     inside = ~beside[region]
     if not inside.any():
         beside[:], inside[:] = False, True
     ratios[inside] = smoothed(ratios[inside])
-    score = np.bincount(region, sizes * ratios) / np.maximum(1, np.bincount(region, sizes))
+    # A long line has a high ratio whatever it says, so length alone must not outweigh a mark.
+    judged = np.where(inside, ratios, np.minimum(ratios, PROSE_RATIO))
+    score = np.bincount(region, sizes * judged) / np.maximum(1, np.bincount(region, sizes))
     score *= np.where(beside, BESIDE_WEIGHT, np.where(in_article, ARTICLE_WEIGHT, 1))[: len(score)]
     # The best region is content even where one long line lifts the threshold above it.
     content = score >= min(threshold(ratios[inside]), score.max())

@@ -1,8 +1,10 @@
 """Vector, web page and URL operators against plain computations, on rows made up for the tests."""
 
+import time
 from datetime import datetime
 
 import numpy as np
+import pytest
 
 from latewing.llm import embedding_dedup, html_text, url_lists
 
@@ -70,6 +72,30 @@ def test_marker_words_are_evidence():
     assert html_text.main_text("<p>One <span class='search-hit'>word</span> stays.</p>") == "One word stays."
 
 
+@pytest.mark.parametrize("length", [3, 30, 300])
+def test_marked_blocks_stay_out_at_any_length(length):
+    story = "".join(f"<p>{'Plain words of a story go on here. ' * 4}</p>" for _ in range(6))
+    advert = f"<div class='advert'>{'Buy our fine things today. ' * length}</div>"
+    assert html_text.main_text(f"<body><article>{story}</article>{advert}") == html_text.main_text(story)
+    readers = f"<section class='comments'><article>{'What a good read. ' * length}</article></section>"
+    assert html_text.main_text(f"<main>{story}</main>{readers}") == html_text.main_text(story)
+
+
+def test_short_cells_stay_with_their_table():
+    table = "<table><tr><th>Item<th>Price<tr><td>Whole sum of the bill<td>5,300<tr><td>x<td>7</table>"
+    text = html_text.main_text(f"<article><p>{'Some long text to be read. ' * 9}</p>{table}<p>{'More text. ' * 30}</p></article>")
+    assert "Item Price Whole sum of the bill 5,300 x 7 More" in text
+
+
+def test_time_grows_with_the_page():
+    def seconds(n):
+        start = time.process_time()
+        html_text.main_text("<div>" * n + "<i>" * n + "</b>" * n + "</p>" * n + "text")
+        return time.process_time() - start
+
+    assert seconds(20_000) < 60 * (seconds(2000) + 0.01)
+
+
 def test_end_tags_may_be_left_out():
     text = html_text.main_text
     assert text("<html><head><title>No</title><meta charset=utf-8><body><p>All of the text.</body></html>") == "All of the text."
