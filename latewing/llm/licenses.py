@@ -9,6 +9,7 @@ one pass. There the regex library's bounded-error matching decides.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import cache
 
@@ -45,6 +46,8 @@ NOTICES = {
     "licensed under a creative commons attribution 4 0": "cc-by",
     "dedicated to the public domain": "public-domain",
 }
+# Words that tell licenses apart; no edit may touch them.
+TELLING = frozenset("mit apache lesser affero mozilla cc by nc sa nd attribution noncommercial sharealike noderivatives".split())
 # One edit is allowed for so many characters of a notice.
 CHARS_PER_EDIT = 12
 
@@ -71,38 +74,40 @@ def _search(notices: tuple[tuple[str, str], ...], chars_per_edit: int):
     return automaton, compiled
 
 
+def telling(words: str, versioned: bool) -> list[str]:
+    """The words of a notice that say which license it names; with ``versioned``, also its first number."""
+    found = words.split()
+    return [w for w in found if w in TELLING] + [w for w in found if w.isdigit()][:versioned]
+
+
 def fuzzy_notices(words: str, notices: dict[str, str] = NOTICES, chars_per_edit: int = CHARS_PER_EDIT):
     """``start, end, label, edits, length`` of the notices in space-joined words, none overlapping.
 
-    Where several notices fit one place, the one with the fewest edits for its length stays.
+    Words that tell licenses apart must match exactly, and so must the version
+    where a label has one. Where several notices fit one place, the one with
+    the fewest edits for its length stays.
     """
     automaton, compiled = _search(tuple(notices.items()), chars_per_edit)
-    windows: dict[int, list[list[int]]] = {}
+    own_words = [telling(notice, label[-1].isdigit()) for notice, label in notices.items()]
+    found, done = [], [0] * len(compiled)
     for last, places in automaton.iter(words):
         for number, start, end in places:
-            _, _, edits, length = compiled[number]
-            begin = last + 1 - end
-            low, high = max(0, begin - edits), min(len(words), begin + length + edits)
-            own = windows.setdefault(number, [])
-            if own and low <= own[-1][1]:
-                own[-1] = [min(own[-1][0], low), max(own[-1][1], high)]
-            else:
-                own.append([low, high])
-    found = []
-    for number, own in windows.items():
-        pattern, label, most, length = compiled[number]
-        # The best match of a stretch comes first, so others are looked for on both sides of it.
-        while own:
-            low, high = own.pop()
-            if high - low >= length - most and (match := pattern.search(words, low, high)):
-                start, end = match.span()
-                found.append((sum(match.fuzzy_counts) / length, -length, start, end, label, sum(match.fuzzy_counts)))
-                own += [[low, start - 1], [max(end, start + 1), high]]
+            pattern, label, most, length = compiled[number]
+            begin = last + 1 - end  # where the notice starts if nothing is inserted or left out
+            if begin + start < done[number]:
+                continue  # the piece belongs to a match that an earlier one has found
+            # Just the place of one notice, so that the time for a text grows with its length.
+            match = pattern.search(words, max(0, begin - most), begin + length + most)
+            if match and telling(match[0], label[-1].isdigit()) == own_words[number]:
+                edits = sum(match.fuzzy_counts)
+                found.append((edits / length, -length, *match.span(), label, edits))
+                done[number] = match.end()
     kept: list[tuple] = []
     for _, length, start, end, label, edits in sorted(found):
-        if all(end <= s or start >= e for s, e, *_ in kept):
-            kept.append((start, end, label, edits, -length))
-    return sorted(kept)
+        at = bisect(kept, (start, end))
+        if (not at or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+            kept.insert(at, (start, end, label, edits, -length))
+    return kept
 
 
 def scan(text: str, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES):
@@ -111,14 +116,14 @@ def scan(text: str, phrases: dict[str, str] = PHRASES, notices: dict[str, str] =
     words = " ".join(found)
     framed, exact = f" {words} ", []
     for phrase, label in phrases.items():
-        at = framed.find(f" {phrase} ")
+        at, first, before = framed.find(f" {phrase} "), 0, 0
         while at >= 0:
-            first = framed.count(" ", 0, at)
+            first, before = first + framed.count(" ", before, at), at
             exact.append((first, first + phrase.count(" "), label, 0, 1.0))
             at = framed.find(f" {phrase} ", at + 1)
-    fuzzy = []
+    fuzzy, first, before = [], 0, 0
     for start, end, label, edits, length in fuzzy_notices(words, notices):
-        first = words.count(" ", 0, start)
+        first, before = first + words.count(" ", before, start), start
         fuzzy.append((first, first + words.count(" ", start, end), label, edits, 1 - edits / length))
     return len(found), sorted(exact), fuzzy
 

@@ -183,6 +183,22 @@ def test_misspelt_notice_before_a_better_one():
     assert found(misspelt, misspelt, exact, misspelt) == ["gpl-3", "gpl-3", "gpl-2", "gpl-3"]
 
 
+def test_words_that_tell_licenses_apart_are_exact():
+    found = lambda text: [label for _, _, label, _, _ in licenses.fuzzy_notices(text)]
+    assert found("licensed under cc by nd 4 0") == found("released under the mpl license") == []
+    assert found("licensed under the gnu general public license version 1") == found("licensed under the apache license version 1 1") == []
+    assert found("licensd under cc by 3 0") == ["cc-by"] and found("licensed undr the gnu genral public license version 3") == ["gpl-3"]
+
+
+def test_notices_in_a_row_are_all_found():
+    # The misspellings are made up for the test.
+    count = 2000
+    words, phrases, notices = licenses.scan("licensd under teh gnu general public license version 3 cc by nc " * count)
+    assert words == 12 * count
+    assert [p[0] for p in phrases] == list(range(9, 12 * count, 12))
+    assert [n[0] for n in notices if n[2] == "gpl-3"] == list(range(0, 12 * count, 12))
+
+
 def test_license_notices(spark):
     texts = [
         "x Released under the MIT License. y", "Released undr the MIT Licence", "licensed under CC BY-NC 4.0",
