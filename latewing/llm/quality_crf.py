@@ -214,8 +214,10 @@ def train(
         return texts.map(lambda text: line_table(text).tobytes())
 
     rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-    rows = rows.select("_id", "_label", lines(F.col(text_col).cast("string")).alias("_lines")).collect()
-    rows = sorted(rows, key=lambda r: (r["_id"], r["_label"], r["_lines"]))[: 2 * limit]
+    rows = rows.select("_id", "_label", lines(F.col(text_col).cast("string")).alias("_lines"))
+    # Repeated ids bring more documents than labels; the hash decides again, so that none has a better chance.
+    rows = rows.orderBy(F.xxhash64("_id", "_lines"), "_id", "_label").limit(limit).collect()
+    rows.sort(key=lambda r: (r["_id"], r["_label"], r["_lines"]))
     tables = [np.frombuffer(r["_lines"]).reshape(-1, LINE_FEATURES + 1) for r in rows]
     return fit_features([with_neighbours(t) for t in tables], [r["_label"] for r in rows])
 
