@@ -4,7 +4,8 @@ Terms that occur in very many documents say little about a text, and those
 that occur in very few are often noise. The fingerprint keeps the distinct
 terms between the two, in sorted order, and hashes them once for each of
 several random subsets of the lexicon: a changed word changes only the hashes
-of the subsets that hold it.
+of the subsets that hold it. A hash of all words stands before them and tells
+texts apart that share their informative terms or have none.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ TERM_BREAKS = r"[\s\p{Punct}]+"
 # tell how much of a long text is the same, the dense ones do so for a short text.
 SUBSETS = ((4, 2), (16, 6), (64, 16), (256, 16), (1024, 16))
 HASH_DIGITS = 8
-# With fewer terms than this in its subsets, a text is told apart by all its words.
-FEW_TERMS = 8
+# Lexicons with up to so many terms are broadcast; larger ones are joined by shuffling.
+BROADCAST_TERMS = 5_000_000
 
 
 def terms(text: Column) -> Column:
@@ -57,7 +58,7 @@ def _subset_hashes(found: Column, sparsity: int, subsets: int) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the subsets with terms in either text that have the same hash in both; 1 for equal fingerprints."""
+    """Share of the hashes that either text has which are the same in both; 1 for equal fingerprints."""
     none = F.lit("-" * HASH_DIGITS)
     hashes = lambda print_: F.regexp_extract_all(print_, F.lit(f".{{{HASH_DIGITS}}}"), F.lit(0))
     same = F.zip_with(hashes(a), hashes(b), lambda x, y: F.when((x != none) | (y != none), x == y))
@@ -65,12 +66,10 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def _fingerprint(number: int) -> Column:
-    """One hash for each subset, side by side. With few terms in them, a hash of all words takes the first place."""
-    hashes = F.concat(*[_subset_hashes(F.col(f"terms_{number}_{s}"), s, n) for s, n in SUBSETS])
+    """A hash of all words, then one for each subset, side by side."""
     every = F.right(F.lpad(F.lower(F.hex(f"every_{number}")), 16, "0"), F.lit(HASH_DIGITS))
-    found = sum((F.size(f"terms_{number}_{s}") for s, _ in SUBSETS), F.lit(0))
-    few = (found < FEW_TERMS) & F.col(f"every_{number}").isNotNull()
-    return F.array_join(F.transform(hashes, lambda own, at: F.when(few & (at == 0), every).otherwise(own)), "")
+    hashes = [_subset_hashes(F.col(f"terms_{number}_{s}"), s, n) for s, n in SUBSETS]
+    return F.array_join(F.concat(F.array(F.coalesce(every, F.lit("-" * HASH_DIGITS))), *hashes), "")
 
 
 def fingerprints(
@@ -79,12 +78,12 @@ def fingerprints(
 ) -> DataFrame:
     """``texts`` with a fingerprint, hashes side by side, for each entry ``text column: new column`` in place of the text.
 
-    The lexicon comes from all of ``corpus``. A text with few such terms
-    also has a hash of all its words, so short texts differ too; texts without words,
-    null ones included, share the fingerprint of dashes. The other columns of
+    The lexicon comes from all of ``corpus``. Texts without words, null ones
+    included, share the fingerprint of dashes. The other columns of
     ``texts`` must identify its rows: rows equal in them are merged.
     """
-    band = F.broadcast(cut(lexicon(corpus, corpus_text_col, least_share, most_share)).withColumn("code", F.shiftright("term", 32).cast("int")))
+    band = cut(lexicon(corpus, corpus_text_col, least_share, most_share)).withColumn("code", F.shiftright("term", 32).cast("int"))
+    band = F.broadcast(band) if band.count() <= BROADCAST_TERMS else band
     kept = [c for c in texts.columns if c not in text_cols]
     each = F.explode(F.array(*[F.struct(F.lit(k).alias("number"), F.col(c).alias("text")) for k, c in enumerate(text_cols)]))
     found = texts.select(*kept, each.alias("t")).select(*kept, "t.number", terms(F.coalesce("t.text", F.lit(""))).alias("words"))

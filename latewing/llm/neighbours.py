@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewing.functions.ranges import range_of
+from latewing.functions.ranges import even_bounds, range_of
 
 # A window over so many rows stays in memory.
 RANGE_ROWS = 3000
@@ -28,10 +28,8 @@ def with_next(rows: DataFrame, id_col: str, *carried: str) -> DataFrame:
     if not count:
         return rows.select("*", *[F.col(c).alias(f"next_{c}") for c in (id_col, *carried)])
     ranges = max(1, min(MOST_RANGES, count // RANGE_ROWS))
-    shares = [k / ranges for k in range(1, ranges)]
     # These are keys that occur; each is the highest of its range.
-    found = keys.agg(F.max("key"), F.percentile_approx("key", shares or [0.5], 100 * ranges)).first()
-    bounds = sorted({found[0], *(found[1] if shares else [])})
+    bounds = sorted({keys.agg(F.max("key")).first()[0], *even_bounds(keys, "key", ranges)})
     own = F.col("_range")
     homes = F.when(F.get(F.lit(bounds), own) == F.col("_key"), F.array(own, F.pmod(own + 1, F.lit(len(bounds))))).otherwise(F.array(own))
     dealt = rows.withColumn("_key", key).withColumn("_range", range_of(F.col("_key"), bounds))
