@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewing.llm.lineage import cut
+from latewing.llm.names import free_names
 
 HASH_BITS = 64
 # The ranges that are measured are finer than even shards would be by so many bits.
@@ -87,7 +88,8 @@ def write_shards(docs: DataFrame, path: str, limit: int, id_col: str = "doc_id",
 
     Ids must be unique; the path must not exist.
     """
+    (own,) = free_names(docs, "_id")
     shards = assign_shards(docs, limit, id_col, text_col)
-    shards = shards.select(F.col("id").alias("_id"), F.concat(F.lit("p"), "shard").alias("shard"))
-    joined = docs.drop("shard").join(shards, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id")
+    shards = shards.select(F.col("id").alias(own), F.concat(F.lit("p"), "shard").alias("shard"))
+    joined = docs.drop("shard").join(shards, F.col(id_col).eqNullSafe(F.col(own))).drop(own)
     joined.repartition("shard").write.partitionBy("shard").parquet(path)

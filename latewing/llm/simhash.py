@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from latewing.llm.components import connected_components
 from latewing.llm.lineage import cut
+from latewing.llm.names import free_names
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 HASH_SEED = 42
@@ -182,8 +183,9 @@ def keep_one_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col:
     without an id cannot be told apart and all stay.
     """
     found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    kept = found.where("id = component").select(F.col("id").alias("_kept")).distinct()
-    with_id = docs.join(kept, F.col(id_col).cast("long") == F.col("_kept"))
-    order = Window.partitionBy("_kept").orderBy(F.xxhash64(text_col), F.xxhash64(*docs.columns))
-    unique = with_id.withColumn("_nth", F.row_number().over(order)).where("_nth = 1").select(*docs.columns)
+    named, nth = free_names(docs, "_kept", "_nth")
+    kept = found.where("id = component").select(F.col("id").alias(named)).distinct()
+    with_id = docs.join(kept, F.col(id_col).cast("long") == F.col(named))
+    order = Window.partitionBy(named).orderBy(F.xxhash64(text_col), F.xxhash64(*docs.columns))
+    unique = with_id.withColumn(nth, F.row_number().over(order)).where(F.col(nth) == 1).select(*docs.columns)
     return unique.unionByName(docs.where(F.col(id_col).isNull()))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latewing.llm.names import free_names
+
 # Intervals up to this number are broadcast; more are joined by shuffling.
 BROADCAST_INTERVALS = 200_000
 
@@ -62,6 +64,7 @@ def judge_captures(
     few = intervals.limit(BROADCAST_INTERVALS + 1).count() <= BROADCAST_INTERVALS
     kept = [c for c in captures.columns if c not in ("host", "lists", "blocked")]
     rows = captures.select(*kept, host_of(F.col(url_col)).alias("host"))
+    own_host, own_time = free_names(rows, "_host", "_at")
     # Captures of one host at one time are judged once.
     seen = rows.select("host", F.col(time_col).alias("at")).where("host IS NOT NULL AND at IS NOT NULL").distinct()
     active = (F.col("at") >= F.col("valid_from")) & (F.col("valid_until").isNull() | (F.col("at") < F.col("valid_until")))
@@ -71,8 +74,8 @@ def judge_captures(
         .where(active)
         .groupBy("host", "at")
         .agg(F.sort_array(F.collect_set(F.coalesce("list_name", F.lit("")))).alias("lists"))
-        .withColumnRenamed("host", "_host")
+        .withColumnsRenamed({"host": own_host, "at": own_time})
     )
-    joined = rows.join(hits, (F.col("host") == F.col("_host")) & (F.col(time_col) == F.col("at")), "left")
+    joined = rows.join(hits, (F.col("host") == F.col(own_host)) & (F.col(time_col) == F.col(own_time)), "left")
     lists = F.coalesce("lists", F.array().cast("array<string>"))
     return joined.select(*kept, "host", lists.alias("lists"), F.col("lists").isNotNull().alias("blocked"))
