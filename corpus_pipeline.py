@@ -17,8 +17,7 @@ from latewing.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
-    score = quality_crf.quality_score(corpus.quality_model(spark, sf_dir), F.col("text"))
-    return docs.withColumn("_score", score).where(F.col("_score") >= corpus.ACCEPTED_SCORE).select(*docs.columns)
+    return docs.where(quality_crf.quality_score(corpus.quality_model(spark, sf_dir), F.col("text")) >= corpus.ACCEPTED_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
