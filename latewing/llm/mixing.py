@@ -16,6 +16,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewing.llm.lineage import cut
+from latewing.llm.names import free_names
+
 # Tables of rates with up to so many sources are broadcast; larger ones are joined by shuffling.
 BROADCAST_SOURCES = 10_000
 # Largest mean of one draw; larger rates are split into equal parts that are drawn one by one.
@@ -102,18 +105,20 @@ def mix_sources(
     ``weights`` has ``source, weight``; without it the sources are weighted by
     their size to the power ``exponent``. Columns are those of ``docs`` and
     ``copy_no`` (from 0; it replaces a column of that name). Null sources are
-    one source, null texts have no size, and equal rows get equal counts.
+    one source and null texts have no size. Rows with the same id get the same
+    count, and so do rows without an id that have the same text.
     """
-    sizes = source_sizes(docs, source_col, text_col)
+    sizes = cut(source_sizes(docs, source_col, text_col))  # one small row a source, used several times
     rates = repetition_rates(sizes, weights if weights is not None else tempered_weights(sizes, exponent))
-    rates = rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
+    source, rate, copies, place = free_names(docs, "_source", "_rate", "_copies", "_place")
+    rates = rates.select(F.col("source").alias(source), F.col("rate").alias(rate))
     few = len(rates.take(BROADCAST_SOURCES + 1)) <= BROADCAST_SOURCES
     columns = [c for c in docs.columns if c != "copy_no"]
-    rated = docs.join(F.broadcast(rates) if few else rates, F.col(source_col).eqNullSafe(F.col("_source")))
-    copies = poisson_copies(F.col("_rate"), F.col(id_col), seed=seed)
-    repeated = rated.withColumn("_copies", copies).where("_copies > 0").withColumn(
-        "copy_no", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
-    )
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("copy_no"))
-    shuffled = repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
+    rated = docs.join(F.broadcast(rates) if few else rates, F.col(source_col).eqNullSafe(F.col(source)))
+    # Hashes pass over nulls, so the text counts only where there is no id.
+    row = [F.col(id_col), F.when(F.col(id_col).isNull(), F.xxhash64(text_col))]
+    drawn = rated.withColumn(copies, poisson_copies(F.col(rate), *row, seed=seed)).where(F.col(copies) > 0)
+    repeated = drawn.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
+    shuffled = repeated.withColumn(place, F.xxhash64(F.lit(seed + 1), *row, F.col("copy_no")))
+    shuffled = shuffled.repartition(place).sortWithinPartitions(place)
     return shuffled.select(*columns, "copy_no")
