@@ -100,9 +100,12 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = pairs.select("row", "next_row", "doc_id", length.cast("long").alias("n_chars"), "text", edited.alias("edited"))
     texts = texts.withColumn("sha256", F.unhex(F.sha2("edited", 256)))
     found = imatch.fingerprints(texts, docs, {"text": "fingerprint", "edited": "edited_fingerprint"})
-    found = imatch.cut(found)
+    # Fingerprints take half the space as bytes while rows are stored and joined.
+    prints = ["fingerprint", "edited_fingerprint"]
+    found = imatch.cut(found.withColumns({c: F.unhex(c) for c in prints}))
     following = found.select(F.col("row").alias("_next"), F.col("fingerprint").alias("next_fingerprint"))
-    return found.join(following, F.col("next_row") == F.col("_next"), "left").select(
+    joined = found.join(following, F.col("next_row") == F.col("_next"), "left")
+    return joined.withColumns({c: F.lower(F.hex(c)) for c in [*prints, "next_fingerprint"]}).select(
         "doc_id",
         "n_chars",
         F.lower(F.hex("sha256")).alias("edited_sha256"),

@@ -20,6 +20,8 @@ TERM_BREAKS = r"[\s\p{Punct}]+"
 # tell how much of a long text is the same, the dense ones do so for a short text.
 SUBSETS = ((4, 2), (16, 6), (64, 16), (256, 16), (1024, 16))
 HASH_DIGITS = 8
+# Stands in for the hash of a subset without terms.
+NO_TERMS = "0" * HASH_DIGITS
 # Lexicons with up to so many terms are broadcast; larger ones are joined by shuffling.
 BROADCAST_TERMS = 5_000_000
 
@@ -50,16 +52,16 @@ def _subset_of(code: Column, sparsity: int) -> Column:
 
 
 def _subset_hashes(found: Column, sparsity: int, subsets: int) -> Column:
-    """Hashes of the terms in each of the first ``subsets`` parts; dashes where there are none."""
+    """Hashes of the terms in each of the first ``subsets`` parts; zeros where there are none."""
     digits = lambda own: F.right(F.lpad(F.lower(F.hex(F.xxhash64(F.sort_array(own)))), 16, "0"), F.lit(HASH_DIGITS))
-    hashed = lambda own: F.when(F.size(own) > 0, digits(own)).otherwise("-" * HASH_DIGITS)
+    hashed = lambda own: F.when(F.size(own) > 0, digits(own)).otherwise(NO_TERMS)
     parts = F.sequence(F.lit(0), F.lit(subsets - 1))
     return F.transform(F.transform(parts, lambda k: F.filter(found, lambda t: _subset_of(t, sparsity) == k)), hashed)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of the hashes that either text has which are the same in both; 1 for equal fingerprints."""
-    none = F.lit("-" * HASH_DIGITS)
+    none = F.lit(NO_TERMS)
     hashes = lambda print_: F.regexp_extract_all(print_, F.lit(f".{{{HASH_DIGITS}}}"), F.lit(0))
     same = F.zip_with(hashes(a), hashes(b), lambda x, y: F.when((x != none) | (y != none), x == y))
     return F.when(a == b, 1.0).otherwise(F.size(F.filter(same, lambda s: s)) / F.greatest(F.size(F.array_compact(same)), F.lit(1)))
@@ -69,7 +71,7 @@ def _fingerprint(number: int) -> Column:
     """A hash of all words, then one for each subset, side by side."""
     every = F.right(F.lpad(F.lower(F.hex(f"every_{number}")), 16, "0"), F.lit(HASH_DIGITS))
     hashes = [_subset_hashes(F.col(f"terms_{number}_{s}"), s, n) for s, n in SUBSETS]
-    return F.array_join(F.concat(F.array(F.coalesce(every, F.lit("-" * HASH_DIGITS))), *hashes), "")
+    return F.array_join(F.concat(F.array(F.coalesce(every, F.lit(NO_TERMS))), *hashes), "")
 
 
 def fingerprints(
@@ -79,7 +81,7 @@ def fingerprints(
     """``texts`` with a fingerprint, hashes side by side, for each entry ``text column: new column`` in place of the text.
 
     The lexicon comes from all of ``corpus``. Texts without words, null ones
-    included, share the fingerprint of dashes. The other columns of
+    included, share the fingerprint of zeros. The other columns of
     ``texts`` must identify its rows: rows equal in them are merged.
     """
     band = cut(lexicon(corpus, corpus_text_col, least_share, most_share)).withColumn("code", F.shiftright("term", 32).cast("int"))
