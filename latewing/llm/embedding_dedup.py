@@ -18,17 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewing.functions.ranges import even_bounds
 from latewing.llm.components import connected_components
 from latewing.llm.lineage import cut
 
-TILE_ROWS = 4096
-# Rows of one tile compared with the other tile at a time; bounds the memory of a comparison.
-STRIP_ROWS = 256
+# Numbers in a tile. A vector is sent once for each tile within reach, so larger tiles mean fewer copies;
+# a comparison holds two tiles.
+TILE_VALUES = 1 << 20
+# Rows of the two tiles compared at a time; bounds the memory of a comparison.
+STRIP_ROWS, STRIP_OTHERS = 256, 4096
 # Below this share of open pairs, these are followed one by one instead of by whole rows.
 SPARSE_SHARE = 0.02
 # Vectors with equal leading values are spread over tiles by moving each by up to this much.
 SPREAD = 1e-3
 ROUNDING = 1e-9
+# Leading values are counted in steps of one over this to find the bounds of the tiles.
+LEAD_STEPS = 1 << 40
 
 
 def _matrix(column: pa.Array, dims: int) -> np.ndarray:
@@ -65,20 +70,24 @@ def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
     return np.ascontiguousarray(np.linalg.eigh(table.reshape(dims, dims))[1][:, ::-1])
 
 
-def similar_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def suffix_norms(vectors: np.ndarray) -> np.ndarray:
+    """Norm of each vector from each dimension on."""
+    return np.sqrt(np.cumsum((vectors * vectors)[:, ::-1], 1)[:, ::-1])
+
+
+def similar_pairs(a, b, rest_a, rest_b, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of unit vectors of ``a`` and ``b`` (rotated, most important dimension first) that may be similar.
 
-    Leaves out no pair at or above the threshold.
+    ``rest_a`` and ``rest_b`` are their suffix norms. Leaves out no pair at or above the threshold.
     """
     dims = a.shape[1]
-    rest = [np.sqrt(np.maximum(0, np.cumsum((m * m)[:, ::-1], 1)[:, ::-1])) for m in (a, b)]
     sums = np.zeros((len(a), len(b)))
     done, step = 0, max(4, dims // 8)
     while done < dims:
         to = min(dims, done + step)
         sums += a[:, done:to] @ b[:, done:to].T
         done, step = to, 2 * step
-        left = np.outer(rest[0][:, done], rest[1][:, done]) if done < dims else 0.0
+        left = np.outer(rest_a[:, done], rest_b[:, done]) if done < dims else 0.0
         rows, cols = np.nonzero(sums + left >= threshold - ROUNDING)
         if done < dims and len(rows) <= SPARSE_SHARE * sums.size:
             dots = sums[rows, cols] + np.einsum("ij,ij->i", a[rows, done:], b[cols, done:])
@@ -103,22 +112,24 @@ def _compare_tiles(ids, copies, vectors, is_left, same: bool, axes: np.ndarray,
     """Links per row of two tiles, counted with copies, and each linked row's group within the two."""
     units = _units(vectors)
     rotated = units @ axes
+    rest = suffix_norms(rotated)
     left, right = np.flatnonzero(is_left), np.flatnonzero(is_left if same else ~is_left)
     links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for at in range(0, len(left), STRIP_ROWS):
         strip = left[at : at + STRIP_ROWS]
-        others = right[at:] if same else right
-        i, j = similar_pairs(rotated[strip], rotated[others], threshold)
-        i, j = strip[i], others[j]
-        keep = i < j if same else slice(None)
-        i, j = i[keep], j[keep]
-        for part in range(0, len(i), 1 << 16):
-            p, q = i[part : part + (1 << 16)], j[part : part + (1 << 16)]
-            true = np.einsum("ij,ij->i", units[p], units[q]) >= threshold
-            p, q = p[true], q[true]
-            np.add.at(links, p, copies[q])
-            np.add.at(links, q, copies[p])
-            _join_groups(group, p, q)
+        for beside in range(at if same else 0, len(right), STRIP_OTHERS):
+            others = right[beside : beside + STRIP_OTHERS]
+            i, j = similar_pairs(rotated[strip], rotated[others], rest[strip], rest[others], threshold)
+            i, j = strip[i], others[j]
+            keep = i < j if same else slice(None)
+            i, j = i[keep], j[keep]
+            for part in range(0, len(i), 1 << 16):
+                p, q = i[part : part + (1 << 16)], j[part : part + (1 << 16)]
+                true = np.einsum("ij,ij->i", units[p], units[q]) >= threshold
+                p, q = p[true], q[true]
+                np.add.at(links, p, copies[q])
+                np.add.at(links, q, copies[p])
+                _join_groups(group, p, q)
     return links, group
 
 
@@ -138,11 +149,13 @@ def similar_vectors(distinct: DataFrame, dims: int, threshold: float) -> DataFra
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(value + spread)], ["id", "copies", "embedding", "lead"])
 
     spread = (F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20)).alias("spread")
-    columns = "id long, copies long, embedding array<double>, lead double"
-    led = cut(distinct.select("id", "copies", F.col("embedding").cast("array<double>"), spread).mapInArrow(lead, columns))
-    tiles = max(1, math.ceil(led.count() / TILE_ROWS))
-    shares = [k / tiles for k in range(1, tiles)]
-    bounds = np.array(led.agg(F.percentile_approx("lead", shares, 100 * tiles)).first()[0] or [] if shares else [])
+    # Single precision stays as it is on the way, at half the size; comparisons are in double precision.
+    kind = "array<float>" if distinct.schema["embedding"].dataType.elementType.typeName() == "float" else "array<double>"
+    columns = f"id long, copies long, embedding {kind}, lead double"
+    led = cut(distinct.select("id", "copies", F.col("embedding").cast(kind), spread).mapInArrow(lead, columns))
+    tiles = max(1, math.ceil(led.count() * dims / TILE_VALUES))
+    steps = led.select((F.col("lead") * LEAD_STEPS).cast("long").alias("step"))
+    bounds = np.array(even_bounds(steps, "step", tiles), np.float64) / LEAD_STEPS
     # Unit vectors at the threshold are this far apart, so their leading values are no further.
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + SPREAD + ROUNDING
 
@@ -171,7 +184,7 @@ def similar_vectors(distinct: DataFrame, dims: int, threshold: float) -> DataFra
         found = np.flatnonzero(links)
         return pa.table({"id": ids[found], "links": links[found], "group": ids[group[found]]})
 
-    dealt = led.mapInArrow(deal, "tile_a int, tile_b int, is_left boolean, id long, copies long, embedding array<double>")
+    dealt = led.mapInArrow(deal, f"tile_a int, tile_b int, is_left boolean, id long, copies long, embedding {kind}")
     return dealt.groupBy("tile_a", "tile_b").applyInArrow(compare, "id long, links long, group long")
 
 

@@ -10,7 +10,9 @@ from latewing.llm import embedding_dedup, html_text, url_lists
 
 
 def test_similar_vectors(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 50)
+    monkeypatch.setattr(embedding_dedup, "TILE_VALUES", 600)
+    monkeypatch.setattr(embedding_dedup, "STRIP_ROWS", 16)
+    monkeypatch.setattr(embedding_dedup, "STRIP_OTHERS", 24)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(25, 12))
     vectors = np.repeat(centres, 12, 0) + 0.22 * rng.normal(size=(300, 12))
