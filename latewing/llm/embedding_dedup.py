@@ -25,10 +25,10 @@ from latewing.llm.lineage import cut
 # Numbers in a tile. A vector is sent once for each tile within reach, so larger tiles mean fewer copies;
 # a comparison holds two tiles.
 TILE_VALUES = 1 << 20
-# Rows of the two tiles compared at a time; bounds the memory of a comparison.
-STRIP_ROWS, STRIP_OTHERS = 256, 4096
+# Rows of the two tiles compared at a time; their bounds fit a processor's cache.
+STRIP_ROWS, STRIP_OTHERS = 512, 1024
 # Below this share of open pairs, these are followed one by one instead of by whole rows.
-SPARSE_SHARE = 0.02
+SPARSE_SHARE = 0.005
 # Vectors with equal leading values are spread over tiles by moving each by up to this much.
 SPREAD = 1e-3
 ROUNDING = 1e-9
@@ -71,29 +71,44 @@ def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
 
 
 def suffix_norms(vectors: np.ndarray) -> np.ndarray:
-    """Norm of each vector from each dimension on."""
-    return np.sqrt(np.cumsum((vectors * vectors)[:, ::-1], 1)[:, ::-1])
+    """Norm of each vector from each dimension on, and 0 after the last."""
+    norms = np.sqrt(np.cumsum((vectors * vectors)[:, ::-1], 1)[:, ::-1])
+    return np.concatenate([norms, np.zeros((len(vectors), 1))], 1)
 
 
-def similar_pairs(a, b, rest_a, rest_b, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of unit vectors of ``a`` and ``b`` (rotated, most important dimension first) that may be similar.
+def bound_steps(rotated: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Left and right factors, whose products add up to upper bounds of the cosines, closer with every step.
 
-    ``rest_a`` and ``rest_b`` are their suffix norms. Leaves out no pair at or above the threshold.
+    A step adds the products of its dimensions and the product of the norms
+    that remain after them, and takes back that of the step before, so one
+    matrix product does it all. Single precision is enough for bounds.
     """
-    dims = a.shape[1]
-    sums = np.zeros((len(a), len(b)))
-    done, step = 0, max(4, dims // 8)
+    rest, dims = suffix_norms(rotated), rotated.shape[1]
+    left, right, done, to = [], [], 0, min(dims, max(8, dims // 4))
     while done < dims:
-        to = min(dims, done + step)
-        sums += a[:, done:to] @ b[:, done:to].T
-        done, step = to, 2 * step
-        left = np.outer(rest_a[:, done], rest_b[:, done]) if done < dims else 0.0
-        rows, cols = np.nonzero(sums + left >= threshold - ROUNDING)
-        if done < dims and len(rows) <= SPARSE_SHARE * sums.size:
-            dots = sums[rows, cols] + np.einsum("ij,ij->i", a[rows, done:], b[cols, done:])
-            near = dots >= threshold - ROUNDING
-            return rows[near], cols[near]
-    return rows, cols
+        own = [rotated[:, done:to], rest[:, to : to + 1]]
+        before = [rest[:, done : done + 1]] if done else []
+        left.append(np.concatenate([*own, *before], 1).astype(np.float32))
+        right.append(np.concatenate([*own, *[-x for x in before]], 1).astype(np.float32))
+        done, to = to, min(dims, 2 * to)
+    return left, right
+
+
+def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the pairs that may be similar, from ``bound_steps`` of both sides.
+
+    Leaves out no pair at or above the threshold. Stops as soon as few pairs
+    are open, since these are then cheaper to compare one by one.
+    """
+    # Twice the rounding errors that the sums can gather in single precision.
+    least = np.float32(threshold - (sum(x.shape[1] for x in left) + 8) * 2.0**-22)
+    bounds = np.zeros((len(left[0]), len(right[0])), np.float32)
+    for a, b in zip(left, right):
+        bounds += a @ b.T
+        found = np.flatnonzero(bounds >= least)
+        if len(found) <= SPARSE_SHARE * bounds.size:
+            break
+    return np.divmod(found, bounds.shape[1])
 
 
 def _join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -111,15 +126,15 @@ def _join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 def _compare_tiles(ids, copies, vectors, is_left, same: bool, axes: np.ndarray, threshold: float):
     """Links per row of two tiles, counted with copies, and each linked row's group within the two."""
     units = _units(vectors)
-    rotated = units @ axes
-    rest = suffix_norms(rotated)
+    steps_left, steps_right = bound_steps(units @ axes)
     left, right = np.flatnonzero(is_left), np.flatnonzero(is_left if same else ~is_left)
     links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for at in range(0, len(left), STRIP_ROWS):
         strip = left[at : at + STRIP_ROWS]
+        strip_steps = [x[strip] for x in steps_left]
         for beside in range(at if same else 0, len(right), STRIP_OTHERS):
             others = right[beside : beside + STRIP_OTHERS]
-            i, j = similar_pairs(rotated[strip], rotated[others], rest[strip], rest[others], threshold)
+            i, j = similar_pairs(strip_steps, [x[others] for x in steps_right], threshold)
             i, j = strip[i], others[j]
             keep = i < j if same else slice(None)
             i, j = i[keep], j[keep]
