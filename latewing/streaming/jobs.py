@@ -71,7 +71,7 @@ def start_scoring(
     terms: DataFrame,
     sinks: ScoringSinks,
     keys: list[str] | None = None,
-    watermark: str | None = None,
+    remember: str | None = None,
     events: bool = True,
     partitions: int | None = None,
 ) -> StreamingQuery:
@@ -80,7 +80,8 @@ def start_scoring(
     Every micro-batch is checked and de-duplicated once, then written as scored
     rows (with ``window_mean``), rejected requests, running totals and, if
     asked, events. A micro-batch that is replayed after a failure rewrites its
-    own folders, so nothing counts twice.
+    own folders, so nothing counts twice. ``remember`` bounds how long
+    request ids are kept to tell copies apart (see ``dedup_requests``).
     """
     model = load_term_model(terms)
     tails, totals = DriftTails(f"{sinks.checkpoint}/drift_tail", keys), BatchFolders(sinks.totals)
@@ -110,7 +111,7 @@ def start_scoring(
             detail.unpersist()
             batch.unpersist()
 
-    writer = R.checked_stream(stream, watermark).writeStream.option("checkpointLocation", sinks.checkpoint)
+    writer = R.checked_stream(stream, remember).writeStream.option("checkpointLocation", sinks.checkpoint)
     with state_partitions(stream.sparkSession, partitions):
         return writer.foreachBatch(process).start()
 

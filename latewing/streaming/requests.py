@@ -1,8 +1,8 @@
 """Structured Streaming jobs over arriving prediction requests.
 
 * ``dedup_requests`` - each request_id once, across micro-batches and restarts
-  (streaming de-duplication with checkpointed state; an optional watermark on
-  ``received_at`` bounds the state, since redeliveries are exact copies).
+  (streaming de-duplication with checkpointed state, which can be bounded by
+  how long ids are remembered; late requests are kept either way).
 * ``quarantine_stream`` - rejected requests with their ordered errors.
 * ``valid_stream`` - accepted requests with their typed fields.
 
@@ -17,6 +17,7 @@ sit above the streaming de-duplication and are not inlined into the checks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from latewing.operators import validation as V
@@ -48,25 +49,30 @@ def read_request_stream(
     return reader.parquet(path)
 
 
-def dedup_requests(stream: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Each request_id once; copies arriving later (also after a restart) are dropped."""
-    if watermark:
-        return stream.withWatermark("received_at", watermark).dropDuplicates(["request_id", "received_at"])
-    return stream.dropDuplicates(["request_id"])
+def dedup_requests(stream: DataFrame, remember: str | None = None) -> DataFrame:
+    """Each request_id once; copies arriving later (also after a restart) are dropped.
 
+    ``remember``, such as "2 days", is how long an id is kept after it came in;
+    without it, ids are kept for ever. The time runs by the clock of the
+    micro-batches, not by ``received_at``: a request that comes in long after
+    it was received is no copy of another one, so it is never dropped. A copy
+    that comes in after its id was forgotten counts as a new request.
+    """
+    if not remember:
+        return stream.dropDuplicates(["request_id"])
+    arrived = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember)
+    return arrived.dropDuplicatesWithinWatermark(["request_id"]).drop("_arrived")
 
-def checked_stream(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+
+def checked_stream(stream: DataFrame, remember: str | None = None) -> DataFrame:
     """Per-row checks, then de-duplication on request_id; only the outcome columns are kept."""
-    checked = V.check_rows(stream).select("request_id", *V.OUTCOME_COLUMNS)
-    if watermark:
-        return checked.withWatermark("received_at", watermark).dropDuplicates(["request_id", "received_at"])
-    return checked.dropDuplicates(["request_id"])
+    return dedup_requests(V.check_rows(stream).select("request_id", *V.OUTCOME_COLUMNS), remember)
 
 
-def quarantine_stream(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+def quarantine_stream(stream: DataFrame, remember: str | None = None) -> DataFrame:
     """Rejected distinct requests: request_id, received_at, errors."""
-    return V.quarantined(checked_stream(stream, watermark))
+    return V.quarantined(checked_stream(stream, remember))
 
 
-def valid_stream(stream: DataFrame, watermark: str | None = None) -> DataFrame:
-    return V.valid_features(checked_stream(stream, watermark))
+def valid_stream(stream: DataFrame, remember: str | None = None) -> DataFrame:
+    return V.valid_features(checked_stream(stream, remember))
