@@ -81,3 +81,16 @@ def test_retrained_model_is_judged_on_the_newest_requests(spark, sf0001, tmp_pat
     assert alike[1]["accuracy"] is None and alike[1]["train_rows"] == 80
     with pytest.raises(MS.ModelNotFoundError):
         JB.retrain(feedback, history, terms.limit(0), store)
+
+
+def test_retraining_on_more_rows_takes_more_tasks_not_larger_ones(spark, sf0001, tmp_path, monkeypatch):
+    # Flights made up for the test: the carrier decides.
+    schema = ", ".join(["request_id long", *[f"{c} {'string' if c in FEATURES[3:6] else 'int'}" for c in FEATURES], f"{TARGET} int"])
+    rows = [(i, 1 + i % 12, 1 + i % 28, 1 + i % 7, "AB"[i % 2], "JFK", "LAX", 900, 1100, 500 + i, i % 2) for i in range(50)]
+    flights, terms, store = spark.createDataFrame(rows, schema).coalesce(1), catalog.TB.model_terms(spark, sf0001), str(tmp_path)
+    MS.write_terms(terms, store)
+    seen, fit = [], JB.TR.newton.fit
+    monkeypatch.setattr(JB.TR, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(JB.TR.newton, "fit", lambda rows, *a: (seen.append(rows.rdd.getNumPartitions()), fit(rows, *a))[1])
+    assert JB.retrain(flights, flights, terms, store).where("model = 'candidate'").first()["train_rows"] == 90
+    assert seen == [18]
